@@ -22,6 +22,7 @@ from kassenwerk.operators import dimensional as dims
 from kassenwerk.operators import landing, serving, staging
 from kassenwerk.operators.staging import StagingOptions
 from kassenwerk.rules import NET_REVENUE_MASK
+from kassenwerk.session import apply_runtime_config
 from kassenwerk.sources.tables import WarehouseInputs, landed_raw
 
 
@@ -36,12 +37,25 @@ class Warehouse:
         run_timestamp: Column | None = None,
         mask: int = NET_REVENUE_MASK,
     ):
+        apply_runtime_config(spark)
         self.spark = spark
         self.inputs = inputs
         self.options = options
         self.mask = mask
         self.run_timestamp = run_timestamp if run_timestamp is not None else F.current_timestamp()
 
+    def shared(self, df: DataFrame) -> DataFrame:
+        """Materialise a layer many jobs reread and cut its lineage.
+
+        With a checkpoint folder configured (``spark.checkpoint.dir``, a shared
+        folder on a cluster) the layer is checkpointed there, which keeps the
+        plans of every later job small and survives lost executors. Without
+        one it is persisted instead.
+        """
+        if self.spark.sparkContext.getCheckpointDir():
+            return df.checkpoint(eager=True)
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, **kwargs) -> Warehouse:
         return cls(spark, WarehouseInputs.from_folder(spark, folder), **kwargs)
@@ -69,7 +83,7 @@ class Warehouse:
 
     @cached_property
     def conformed_history(self) -> DataFrame:
-        return staging.conform_history(self.raw_history).persist(StorageLevel.MEMORY_AND_DISK)
+        return self.shared(staging.conform_history(self.raw_history))
 
     # --------------------------------------------------------- staging layer
 
@@ -101,7 +115,7 @@ class Warehouse:
 
     @cached_property
     def staging(self) -> DataFrame:
-        return staging.stage_sales(self.priced, self.options).persist(StorageLevel.MEMORY_AND_DISK)
+        return self.shared(staging.stage_sales(self.priced, self.options))
 
     # ------------------------------------------------------------ mart layer
 
@@ -127,19 +141,19 @@ class Warehouse:
 
     @cached_property
     def dim_supplier(self) -> DataFrame:
-        return dims.without_change(self.supplier_changes)
+        return self.shared(dims.without_change(self.supplier_changes))
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return dims.without_change(self.product_changes)
+        return self.shared(dims.without_change(self.product_changes))
 
     @cached_property
     def dim_store(self) -> DataFrame:
-        return dims.without_change(self.store_changes)
+        return self.shared(dims.without_change(self.store_changes))
 
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return dims.without_change(self.customer_changes)
+        return self.shared(dims.without_change(self.customer_changes))
 
     @cached_property
     def sale_keys(self) -> DataFrame:
@@ -151,12 +165,14 @@ class Warehouse:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return dims.load_fact_sales(
-            self.staging,
-            self.sale_keys,
-            self.fact_keys_resolved,
-            self.options.batch_id,
-            self.run_timestamp,
+        return self.shared(
+            dims.load_fact_sales(
+                self.staging,
+                self.sale_keys,
+                self.fact_keys_resolved,
+                self.options.batch_id,
+                self.run_timestamp,
+            )
         )
 
     def mart_tables(self) -> dict[str, DataFrame]:

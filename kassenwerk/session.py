@@ -13,6 +13,9 @@ RECOMMENDED_CONFIG = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
+    # The cleansing projections are wide; inferring constraints across them
+    # makes the optimizer's work grow explosively at joins.
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 
@@ -38,10 +41,26 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
 
     ``fallback`` is used only when the session names none, as in local tests.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    configured = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if configured:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(configured)
         return configured
     if fallback is None:
         raise RuntimeError("spark.checkpoint.dir is not set; pass a shared folder")
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
+
+
+# Settings a job may change on a running session.
+RUNTIME_CONFIG = {
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+}
+
+
+def apply_runtime_config(spark: SparkSession) -> None:
+    """Apply the settings the warehouse plans need to an existing session."""
+    for key, value in RUNTIME_CONFIG.items():
+        spark.conf.set(key, value)
