@@ -341,3 +341,20 @@ approx_profile_quantiles = _profile(profiling.approx_profile_quantiles)
 
 def sample_rows(df: DataFrame, n: int = 5) -> DataFrame:
     return df.limit(n).select(F.to_json(F.struct("*")).alias("row"))
+
+
+def run_full_load(spark, folder):
+    """One load run of the folder's export files into a warehouse under the checkpoint folder.
+
+    The warehouse root is derived from the folder, so calling it again is a
+    re-run: nothing lands twice and keys stay as they are.
+    """
+    import hashlib
+    import os
+
+    from kassenwerk.plans.pipeline import run_full_load as run
+    from kassenwerk.session import checkpoint_dir
+    from kassenwerk.sources.tables import WarehouseInputs
+
+    root = os.path.join(checkpoint_dir(spark), "warehouse-" + hashlib.sha1(folder.encode()).hexdigest()[:12])
+    return run(spark, WarehouseInputs.from_folder(spark, folder), root)
