@@ -70,3 +70,14 @@ def test_revenue_by_store_sums_to_net(spark, folder):
     by_store = jobs.revenue_by_store(spark, folder).agg(F.sum("net_revenue")).first()[0]
     net = jobs.net_revenue(spark, folder).agg(F.sum("total_amount")).first()[0]
     assert by_store == net
+
+
+def test_no_python_in_plans(spark, folder):
+    for name in ("stage_sales", "load_fact_sales", "revenue_by_store", "profile_dependencies"):
+        plan = getattr(jobs, name)(spark, folder)._jdf.queryExecution().executedPlan().toString()
+        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
+
+
+def test_scan_prunes_columns(spark, folder):
+    plan = jobs.type_booleans(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<discount_applied:string,source_file:string,source_line:bigint>" in plan
