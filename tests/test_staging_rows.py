@@ -9,6 +9,7 @@ from kassenwerk.operators.cleansing import conform_sales
 from kassenwerk.operators.staging import price_lines
 from kassenwerk.schemas import FEED_COLUMNS
 
+# Made-up sale line for the test; each case changes a few of its values.
 BASE = {
     "transaction_id": "2d249c17-29e1-4a96-ae4e-2b95fbd2e05d",
     "transaction_date": "2025-04-09",
