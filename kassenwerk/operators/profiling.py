@@ -113,15 +113,17 @@ def profile_cardinality(records: DataFrame) -> DataFrame:
     )
 
 
-def approx_profile_cardinality(records: DataFrame, rsd: float = 0.01, exact_below: int = 2000) -> DataFrame:
+def approx_profile_cardinality(records: DataFrame, lg_k: int = 14, exact_below: int = 2000) -> DataFrame:
     """Estimated distinct values per column, exact where the estimate is small.
 
-    One HyperLogLog++ pass estimates every column; columns whose estimate is
-    below ``exact_below`` (at most 38 numbers reach the driver) are counted
-    exactly in a second pass, which is cheap because they have few values.
+    One pass of mergeable HyperLogLog sketches (``2**lg_k`` buckets, about
+    0.8% relative standard error at the default) estimates every column;
+    columns whose estimate is below ``exact_below`` (at most 38 numbers reach
+    the driver) are counted exactly in a second pass, which is cheap because
+    they have few values.
     """
     estimates = records.agg(
-        *[F.approx_count_distinct(c, rsd).alias(c) for c in FEED_COLUMNS]
+        *[F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).alias(c) for c in FEED_COLUMNS]
     ).collect()[0].asDict()
     small = [c for c, n in estimates.items() if n < exact_below]
     spark = records.sparkSession

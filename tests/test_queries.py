@@ -81,3 +81,14 @@ def test_no_python_in_plans(spark, folder):
 def test_scan_prunes_columns(spark, folder):
     plan = jobs.type_booleans(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<discount_applied:string,source_file:string,source_line:bigint>" in plan
+
+
+def test_approx_cardinality_within_bound(spark, folder):
+    exact = {r["column_name"]: r["distinct_values"] for r in jobs.profile_cardinality(spark, folder).collect()}
+    approx = {r["column_name"]: r["estimated_distinct"] for r in jobs.approx_profile_cardinality(spark, folder).collect()}
+    assert set(approx) == set(exact)
+    for c, n in exact.items():
+        if n <= 1000:
+            assert approx[c] == n, c
+        else:
+            assert abs(approx[c] - n) <= 0.05 * n, c
