@@ -132,8 +132,9 @@ def _shared(sets: list[np.ndarray]) -> np.ndarray:
     common = ~new | np.append(~new[1:], False)  # hashes of one set alone are shared by none
     column, owner = np.cumsum(new & common)[common] - 1, owner[common]
     shared = np.zeros((len(sets), len(sets)))
-    step = max(1, (8 << 20) // len(sets))
-    for start in range(0, int(column[-1]) + 1 if len(column) else 0, step):
+    columns = int(column[-1]) + 1 if len(column) else 0
+    step = min(max(1, columns), max(1, (8 << 20) // len(sets)))
+    for start in range(0, columns, step):
         a, b = np.searchsorted(column, (start, start + step))
         held = np.zeros((len(sets), step), np.float32)
         held[owner[a:b], column[a:b] - start] = 1
