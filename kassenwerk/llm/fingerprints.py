@@ -44,14 +44,16 @@ def winnow(text: Column, gram: int = GRAM_WORDS, window: int = WINDOW_GRAMS) ->
         )
         return F.slice(hashed, 1, F.greatest(F.size(words) - gram + 1, F.lit(1)))
 
+    def pairwise(step: int) -> Callable[[Column], Column]:
+        """The smaller of each value and the one ``step`` places on."""
+        return lambda values: F.transform(values, lambda x, i: F.least(x, F.coalesce(F.get(values, i + step), x)))
+
     def minima(runs: Column) -> Column:
         # The smallest of 2, 4, 8 ... neighbours, each from two halves.
         smallest, span = runs, 1
         while span < window:
             step = min(span, window - span)
-            smallest = _named(
-                smallest, lambda s, step=step: F.transform(s, lambda x, i: F.least(x, F.coalesce(F.get(s, i + step), x)))
-            )
+            smallest = _named(smallest, pairwise(step))
             span += step
         return F.array_distinct(F.slice(smallest, 1, F.greatest(F.size(runs) - window + 1, F.lit(1))))
 
