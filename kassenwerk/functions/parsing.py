@@ -15,19 +15,19 @@ from pyspark.sql import functions as F
 from kassenwerk.functions.text import col_of, strip_edges, title_case
 from kassenwerk.rules import FALSE_TOKENS, TRUE_TOKENS
 
-_ISO_DATE = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
-_SLASH_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
-_DASH_DATE = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})$"
-_DOT_DATE = r"^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4})$"
+_ISO_DATE = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z"
+_SLASH_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
+_DASH_DATE = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})\z"
+_DOT_DATE = r"^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4})\z"
 
-_HMS = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
-_HM = r"^([0-9]{1,2}):([0-9]{1,2})$"
+_HMS = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
+_HM = r"^([0-9]{1,2}):([0-9]{1,2})\z"
 
 # An optional sign, digits with at most one decimal point, an optional exponent.
-_DECIMAL_SHAPE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_DECIMAL_SHAPE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
-UUID_SHAPE = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
-INVOICE_SHAPE = r"^INV-[0-9]+$"
+UUID_SHAPE = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
+INVOICE_SHAPE = r"^INV-[0-9]+\z"
 
 WORKING_DECIMAL = "decimal(18,6)"
 

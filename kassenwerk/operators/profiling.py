@@ -52,12 +52,12 @@ CASING_COLUMNS = (
 VALUE_COUNT_COLUMNS = ("transaction_status", "store_type", "payment_method")
 NUMERIC_TEXT_COLUMNS = ("quantity", "unit_price", "total_amount")
 MEASURE_COLUMNS = ("quantity", "unit_price", "base_price", "discount_rate", "total_amount", "tax_amount")
-PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
 DATE_SHAPES = (
-    ("YYYY-MM-DD", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-    ("DD-MM-YYYY or MM-DD-YYYY", r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"),
-    ("DD/MM/YYYY or MM/DD/YYYY", r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"),
-    ("DD.MM.YYYY", r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}$"),
+    ("YYYY-MM-DD", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"),
+    ("DD-MM-YYYY or MM-DD-YYYY", r"^[0-9]{2}-[0-9]{2}-[0-9]{4}\z"),
+    ("DD/MM/YYYY or MM/DD/YYYY", r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"),
+    ("DD.MM.YYYY", r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}\z"),
 )
 
 
@@ -113,37 +113,16 @@ def profile_cardinality(records: DataFrame) -> DataFrame:
     )
 
 
-def approx_profile_cardinality(records: DataFrame, lg_k: int = 14, exact_below: int = 2000) -> DataFrame:
-    """Estimated distinct values per column, exact where the estimate is small.
+def approx_profile_cardinality(records: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct values per column, from one pass of mergeable theta sketches.
 
-    One pass of mergeable HyperLogLog sketches (``2**lg_k`` buckets, about
-    0.8% relative standard error at the default) estimates every column;
-    columns whose estimate is below ``exact_below`` (at most 38 numbers reach
-    the driver) are counted exactly in a second pass, which is cheap because
-    they have few values.
+    A sketch holds up to ``2**lg_k`` hashes, so it counts smaller columns exactly and
+    estimates larger ones within about 1%.
     """
-    estimates = records.agg(
-        *[F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).alias(c) for c in FEED_COLUMNS]
-    ).collect()[0].asDict()
-    small = [c for c, n in estimates.items() if n < exact_below]
-    spark = records.sparkSession
-    rows = [(c, float(n)) for c, n in estimates.items()]
-    approx = spark.createDataFrame(rows, "column_name string, estimated_distinct double")
-    if not small:
-        return approx
-    exact = (
-        _long(records, small)
-        .filter(F.col("value").isNotNull())
-        .distinct()
-        .groupBy("column_name")
-        .agg(F.count(F.lit(1)).cast("double").alias("exact"))
-    )
-    return approx.join(exact, "column_name", "left").select(
-        "column_name",
-        F.when(F.col("column_name").isin(*small), F.coalesce("exact", F.lit(0.0)))
-        .otherwise(F.col("estimated_distinct"))
-        .alias("estimated_distinct"),
+    counted = records.agg(
+        *[F.theta_sketch_estimate(F.theta_sketch_agg(c, lg_k)).cast("double").alias(c) for c in FEED_COLUMNS]
     )
+    return counted.unpivot([], list(FEED_COLUMNS), "column_name", "estimated_distinct")
 
 
 def profile_candidate_keys(records: DataFrame) -> DataFrame:
@@ -298,7 +277,7 @@ def profile_date_patterns(records: DataFrame) -> DataFrame:
 
 def profile_date_order(records: DataFrame) -> DataFrame:
     v = F.col("transaction_date")
-    blocks = (("dash", r"^([0-9]{2})-([0-9]{2})-([0-9]{4})$"), ("slash", r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$"))
+    blocks = (("dash", r"^([0-9]{2})-([0-9]{2})-([0-9]{4})\z"), ("slash", r"^([0-9]{2})/([0-9]{2})/([0-9]{4})\z"))
     parts = None
     for name, shape in blocks:
         part = records.filter(v.rlike(shape)).select(

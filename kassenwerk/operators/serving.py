@@ -164,7 +164,10 @@ def revenue_by_segment(net: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("line_items"),
             F.sum("total_amount").cast("decimal(38,2)").alias("total_revenue"),
-            F.round(F.avg("total_amount"), 2).cast("decimal(38,2)").alias("avg_line_item_spend"),
+            # One division of the exact sum, rounded once.
+            F.round(F.sum("total_amount").cast("decimal(28,2)") / F.count("total_amount"), 2)
+            .cast("decimal(38,2)")
+            .alias("avg_line_item_spend"),
         )
         .orderBy(F.col("total_revenue").desc_nulls_last(), "customer_segment")
     )
