@@ -25,8 +25,6 @@ from pyspark.sql import functions as F
 from kassenwerk.functions.text import blank_to_null, strip_edges
 from kassenwerk.schemas import FEED_COLUMNS
 
-# Widest header accepted; further fields of a record are ignored.
-MAX_FIELDS = 64
 _CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 
@@ -41,7 +39,8 @@ def _listing(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         spark.read.format("binaryFile")
         .load(list(paths))
         .select(
-            F.col("path"),
+            # The same form of the path as the text reader gives, whatever the name holds.
+            F.col("_metadata.file_path").alias("path"),
             F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"),
             F.col("modificationTime").alias("delivered_at"),
             F.col("length").alias("byte_size"),
@@ -71,7 +70,7 @@ def _numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
             F.sum("n").over(Window.partitionBy("path").orderBy("block")) - F.col("n")
         ).alias("before"),
     )
-    return lines.join(F.broadcast(offsets), ["path", "block"]).select(
+    return lines.join(offsets, ["path", "block"]).select(
         "path",
         "value",
         (F.col("before") + F.col("pos") - F.col("first_pos") + 1).alias("line_no"),
@@ -95,9 +94,11 @@ def scan_csv_as_text(spark: SparkSession, paths: Sequence[str]) -> tuple[DataFra
     manifest = listing.join(headers, "path", "left").select(
         "path", "file_name", "header_line", "delivered_at", "byte_size"
     )
-    field_schema = ", ".join(f"f{i} string" for i in range(MAX_FIELDS))
+    # As many fields as the widest header names; further ones have no name to bind.
+    widest = headers.agg(F.max(F.size(header_names("header_line")))).first()[0] or 1
+    field_schema = ", ".join(f"f{i} string" for i in range(widest))
     parsed = F.from_csv(F.col("value"), field_schema, _CSV_OPTIONS)
-    fields = F.array(*[parsed[f"f{i}"] for i in range(MAX_FIELDS)])
+    fields = F.array(*[parsed[f"f{i}"] for i in range(widest)])
     data = (
         lines.filter(F.col("line_no") >= 2)
         .join(manifest.select("path", "file_name", header_names("header_line").alias("names")), "path")
