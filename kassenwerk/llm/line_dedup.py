@@ -135,7 +135,8 @@ def remove_repeated_passages(
     """``docs`` without the runs of lines that repeat an earlier run.
 
     Removed are only runs of at least ``min_words`` words, and every passage of
-    ``window_words`` more is found. Earlier means in a row with a smaller ``key``, or
+    ``window_words`` more is found. If parts of it first occurred in different texts,
+    some of its lines may stay. Earlier means in a row with a smaller ``key``, or
     further up in the same text; the first occurrence of a line always stays. Lines
     must be equal to the last character.
 
