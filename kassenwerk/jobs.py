@@ -9,12 +9,18 @@ so the raw history, staging and mart are derived once and reused.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kassenwerk.operators import checks, cleansing, dimensional, landing, profiling, serving
 from kassenwerk.operators import staging as staging_ops
+from kassenwerk.plans import pipeline
 from kassenwerk.plans.warehouse import Warehouse
+from kassenwerk.session import checkpoint_dir
+from kassenwerk.sources.tables import WarehouseInputs
 
 _WAREHOUSES: dict[tuple[int, str], Warehouse] = {}
 
@@ -343,18 +349,14 @@ def sample_rows(df: DataFrame, n: int = 5) -> DataFrame:
     return df.limit(n).select(F.to_json(F.struct("*")).alias("row"))
 
 
-def run_full_load(spark, folder):
-    """One load run of the folder's export files into a warehouse under the checkpoint folder.
+def run_full_load(spark, folder, root=None):
+    """One load run of the folder's export files into the warehouse at ``root``.
 
-    The warehouse root is derived from the folder, so calling it again is a
-    re-run: nothing lands twice and keys stay as they are.
+    Calling it again is a re-run: nothing lands twice and keys stay as they are. By
+    default the warehouse lies in the cluster's shared folder under a name derived
+    from ``folder``, so that a new session goes on where a stopped one ended.
     """
-    import hashlib
-    import os
-
-    from kassenwerk.plans.pipeline import run_full_load as run
-    from kassenwerk.session import checkpoint_dir
-    from kassenwerk.sources.tables import WarehouseInputs
-
-    root = os.path.join(checkpoint_dir(spark), "warehouse-" + hashlib.sha1(folder.encode()).hexdigest()[:12])
-    return run(spark, WarehouseInputs.from_folder(spark, folder), root)
+    if root is None:
+        shared = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+        root = os.path.join(shared, "warehouse-" + hashlib.sha1(folder.encode()).hexdigest()[:12])
+    return pipeline.run_full_load(spark, WarehouseInputs.from_folder(spark, folder), root)
