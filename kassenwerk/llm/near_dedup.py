@@ -43,32 +43,35 @@ NODE_SHINGLES = 16 << 20
 # A node above these sizes branches by so many tokens, at most so many times.
 BRANCHES, DEPTH = 3, 2
 
-# Equal tokens, of TOKENS, from which on a pair is worth comparing by whole sets. A
-# pair at 75 % has fewer in about one of 30,000 cases.
-LEAST_EQUAL = 9
+# Smallest hashes of which a document's sketch keeps one byte each, and how many of
+# them must be equal for a pair to be worth comparing by whole sets. A pair at 75 %
+# has fewer in about one of 30,000 cases, one at 50 % has as many in one of 50.
+SKETCH = 128
+LEAST_EQUAL = 76
 
 NODE_SCHEMA = "node long, id long, component long, tree int"
 
-_ORDERS = np.random.default_rng(11).integers(0, 1 << 63, TOKENS, np.uint64) * np.uint64(2) + np.uint64(1)
+_ORDERS = np.random.default_rng(11).integers(0, 1 << 63, SKETCH, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def _signatures(docs: DataFrame, width: int) -> DataFrame:
-    """``key``, ``shingles`` (how many), ``digest`` of the set and ``tokens``, its smallest hashes."""
+    """``key``, ``shingles`` (how many), ``digest`` of the set, ``tokens``, its smallest hashes, and ``sketch``."""
 
     def run(batches):
         for batch in chunks(batches, "text"):
-            counts, digests, tokens = [], [], []
+            counts, digests, tokens, sketches = [], [], [], []
             for shingles in shingle_sets(batch.column("text"), width):
                 counts.append(len(shingles))
                 digests.append(xxhash.xxh3_128_digest(shingles.tobytes()))
                 least = [(shingles * m).min() >> np.uint64(32) for m in _ORDERS] if len(shingles) else []
-                tokens.append(np.array(least, "<u4").tobytes())
+                tokens.append(np.array(least[:TOKENS], "<u4").tobytes())
+                sketches.append(np.array(least, np.uint64).astype(np.uint8).tobytes())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("key"), pa.array(counts, pa.int64()), pa.array(digests), pa.array(tokens, pa.binary())],
-                ["key", "shingles", "digest", "tokens"],
+                [batch.column("key"), pa.array(counts, pa.int64()), *(pa.array(x, pa.binary()) for x in (digests, tokens, sketches))],
+                ["key", "shingles", "digest", "tokens", "sketch"],
             )
 
-    return docs.mapInArrow(run, "key long, shingles long, digest binary, tokens binary")
+    return docs.mapInArrow(run, "key long, shingles long, digest binary, tokens binary, sketch binary")
 
 
 def _sets(docs: DataFrame, width: int) -> DataFrame:
@@ -106,16 +109,23 @@ def _by_node(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def _equal(sketches: np.ndarray) -> np.ndarray:
+    """How many bytes each two of ``sketches`` have in common."""
+    if len(sketches) <= 32:
+        return np.count_nonzero(sketches[:, None] == sketches[None, :], axis=2)
+    equal = np.zeros((len(sketches), len(sketches)), np.uint8)
+    for column in np.ascontiguousarray(sketches.T):
+        equal += column[:, None] == column[None, :]
+    return equal
+
+
 def _promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The documents of each node whose tokens promise a link with another group there."""
+    """The documents of each node whose sketches promise a link with another group there."""
     for table in _by_node(batches):
         component = table["component"].to_numpy()
         if (component == component[0]).all():
             continue
-        tokens = np.frombuffer(b"".join(table["tokens"].to_pylist()), "<u4").reshape(-1, TOKENS)
-        equal = np.zeros((len(tokens), len(tokens)), np.uint8)
-        for column in tokens.T:
-            equal += column[:, None] == column[None, :]
+        equal = _equal(np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, SKETCH))
         equal[component[:, None] == component[None, :]] = 0
         chosen = np.flatnonzero(equal.max(axis=1) >= LEAST_EQUAL)
         if len(chosen):
@@ -169,8 +179,8 @@ def _together(rows: DataFrame) -> DataFrame:
 
 
 def _likely(nodes: DataFrame, documents: DataFrame) -> DataFrame:
-    """The rows of ``nodes`` whose tokens promise a link with another group of the node."""
-    return _together(nodes.join(documents.select("id", "tokens"), "id")).mapInArrow(_promising, NODE_SCHEMA)
+    """The rows of ``nodes`` whose sketches promise a link with another group of the node."""
+    return _together(nodes.join(documents.select("id", "sketch"), "id")).mapInArrow(_promising, NODE_SCHEMA)
 
 
 def _grouped(nodes: DataFrame, groups: DataFrame | None) -> DataFrame:
@@ -203,6 +213,11 @@ def _branched(large: DataFrame, documents: DataFrame) -> DataFrame:
     )
 
 
+def _pieces(documents: Column, shingles: Column) -> Column:
+    """Into how many pieces of the size of a small node so many documents can be dealt."""
+    return F.ceil(F.greatest(documents / NODE_DOCUMENTS, shingles / NODE_SHINGLES))
+
+
 def _open_nodes(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows (``node``, ``id``, ``component``, ...) of nodes that hold several groups: small nodes, and large ones.
 
@@ -213,7 +228,7 @@ def _open_nodes(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     groups = rows.groupBy("node", "component").agg(F.count(F.lit(1)).alias("n"), F.sum("shingles").alias("weight"))
     sizes = groups.groupBy("node").agg(
         F.count(F.lit(1)).alias("groups"),
-        F.ceil(F.greatest(F.sum("n") / NODE_DOCUMENTS, F.sum("weight") / NODE_SHINGLES)).alias("parts"),
+        _pieces(F.sum("n"), F.sum("weight")).alias("parts"),
         F.when(2 * F.max("n") >= F.sum("n"), F.max_by("component", "n")).alias("bulk"),
     )
     held = stored(rows.join(sizes.where("groups > 1").drop("groups"), "node"), "near-dedup-nodes")
@@ -229,11 +244,23 @@ def _dealt(large: DataFrame) -> DataFrame:
 def _outsiders_and_all(large: DataFrame) -> DataFrame:
     """Nodes in which every document outside the bulk of a large node meets every document of it.
 
-    Each piece of the large node is put together with each piece of its outsiders.
+    Nodes with the same bulk become one, so that documents which met in several trees
+    are compared once. Then each piece of a node is put together with each piece of
+    its outsiders.
     """
-    outside = ~F.col("component").eqNullSafe(F.col("bulk"))
-    pieces = large.where(outside).groupBy("node").agg(F.ceil(F.count(F.lit(1)) / NODE_DOCUMENTS).alias("pieces"))
-    rows = large.join(pieces, "node").withColumn("outside", outside)
+    node = F.when(F.col("bulk").isNotNull(), F.xxhash64(F.lit("bulk"), "bulk")).otherwise(F.col("node"))
+    rows = (
+        large.withColumn("node", node)
+        .groupBy("node", "id")
+        .agg(F.min("tree").alias("tree"), *(F.first(c).alias(c) for c in ("component", "bulk", "shingles")))
+        .withColumn("outside", ~F.col("component").eqNullSafe(F.col("bulk")))
+    )
+    outside = F.when(F.col("outside"), F.col("shingles"))
+    sizes = rows.groupBy("node").agg(
+        _pieces(F.count(F.lit(1)), F.sum("shingles")).alias("parts"),
+        _pieces(F.count(outside), F.sum(outside)).alias("pieces"),
+    )
+    rows = rows.join(sizes, "node")
     draw = F.xxhash64("id", "node")
     everyone = rows.select(
         "node", "id", "component", "tree", F.pmod(draw, F.col("parts")).alias("part"),
@@ -267,7 +294,7 @@ def similar_documents(
     documents = (
         signed.where("shingles > 0 AND key IS NOT NULL")
         .groupBy("digest")
-        .agg(F.min("key").alias("first"), F.first("shingles").alias("shingles"), F.first("tokens").alias("tokens"))
+        .agg(F.min("key").alias("first"), *(F.first(c).alias(c) for c in ("shingles", "tokens", "sketch")))
         .withColumn("id", F.monotonically_increasing_id())
     )
     documents = stored(documents, "near-dedup-documents")
