@@ -1,20 +1,24 @@
-"""Removal of passages that repeat earlier ones, line by line, by winnowing.
-
-A text is a sequence of line hashes. From every line on, the shortest run of lines
-with at least ``min_words`` words is hashed. Of the runs that begin within a window
-of ``window_words`` words, the smallest hash marks the text, the rightmost of equal
-ones. Texts that share a passage of at least ``min_words + window_words`` words
-therefore share a mark. Marks are joined with their first occurrence anywhere, the
-match is extended in both directions over equal lines, and the later run is removed.
+"""Removal of passages that repeat earlier ones, word by word, by winnowing.
+
+Of every ``min_words + window_words`` neighbouring words, one run of ``min_words``
+marks the text. Which one follows from these words alone, so texts that share a
+passage of that length share a mark, wherever the passage stands. The first run of
+each line is a mark too, so shorter passages are found if they begin a line.
+Marks are looked up at their first occurrence anywhere, the match is extended in
+both directions over equal words, and the later passage is removed.
 """
 
 from __future__ import annotations
 
+import re
+from bisect import bisect_left
+
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kassenwerk.llm.bpe import chunks
 from kassenwerk.llm.storage import stored
@@ -24,103 +28,171 @@ WINDOW_WORDS = 20
 
 NEW_LINE = 10
 
+# Words are what ASCII white space separates.
+_WORD = re.compile(r"[^ \t-\r]+")
+
+# An odd number, whose powers tell the places in a run apart, and its inverse.
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
 
-def marked_runs(hashes: np.ndarray, words: list[int], min_words: int, window_words: int) -> list[tuple[int, int]]:
-    """First line and hash of the marked runs of a text, given the hash and words of its lines."""
-    runs, end, held = [], 0, 0
-    for start, own in enumerate(words):
-        while held < min_words and end < len(words):
-            held += words[end]
-            end += 1
-        if held < min_words:
-            break
-        runs.append(xxhash.xxh3_64_intdigest(hashes[start:end].tobytes()) - (1 << 63))
-        held -= own
-    marked, end, held = [], 0, 0
-    for start in range(len(runs)):
-        while end < len(runs) and (end <= start or held <= window_words):
-            held += words[end]
-            end += 1
-        least = min(range(start, end), key=lambda i: (runs[i], -i))
-        if not marked or marked[-1][0] != least:
-            marked.append((least, runs[least]))
-        held -= words[start]
-    return marked
-
-
-def _lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash and number of words of every line, and where the lines of each text begin."""
+
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of every word, whether it begins a line, and where the words of each text begin."""
     texts = texts.fill_null("").cast(pa.large_string())
     at = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[at[0] : at[-1]]
-    starts, breaks = at - at[0], np.flatnonzero(data == NEW_LINE)
-    lines = np.append(np.sort(np.concatenate([starts[:-1], breaks + 1])), len(data))
+    at = at - at[0]
     solid = ~((data == 32) | ((data >= 9) & (data <= 13)))
-    begins = solid.copy()
-    begins[1:] &= ~solid[:-1]
-    inner = starts[1:-1][starts[1:-1] < len(data)]
-    begins[inner] = solid[inner]
-    words = np.diff(np.append(0, np.cumsum(begins))[lines])
-    places = np.append(0, np.cumsum(data != NEW_LINE))[lines]
+    apart = np.ones(len(data) + 1, bool)
+    apart[1:-1] = ~solid[:-1]
+    apart[at] = True
+    starts = np.flatnonzero(solid & apart[:-1])
+    apart[1:-1] = ~solid[1:]
+    apart[at] = True
+    sizes = np.flatnonzero(solid & apart[1:]) + 1 - starts
+    first = np.searchsorted(starts, at)
     held = pa.LargeBinaryArray.from_buffers(
-        pa.large_binary(), len(words), [None, pa.py_buffer(places), pa.py_buffer(data[data != NEW_LINE])]
-    )
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, held.to_pylist()), np.uint64, len(words)).view(np.int64)
-    first = np.arange(len(starts)) + np.searchsorted(breaks, starts)
-    return hashes, words, first
+        pa.large_binary(), len(starts), [None, pa.py_buffer(np.append(0, np.cumsum(sizes))), pa.py_buffer(data[solid])]
+    ).dictionary_encode()
+    distinct = held.dictionary.to_pylist()
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[held.indices.to_numpy()]
+    line = np.searchsorted(np.flatnonzero(data == NEW_LINE), starts)
+    begins = np.append(True, line[1:] != line[:-1])[: len(starts)]
+    begins[first[:-1][first[:-1] < len(starts)]] = True
+    return hashes, begins, first
 
 
-def _read_lines(docs: DataFrame, min_words: int, window_words: int) -> DataFrame:
-    """``key``, ``digest``, packed ``hashes`` and ``words`` of the lines, and the ``marked`` runs."""
+def _run_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """Hash of every run of ``size`` words, given the hashes of the words."""
+    powers = np.full((2, len(words)), [[BASE], [INVERSE]], np.uint64)
+    powers[:, :1] = 1
+    powers = np.cumprod(powers, axis=1, dtype=np.uint64)
+    sums = np.append(np.uint64(0), np.cumsum(words * powers[0], dtype=np.uint64))
+    runs = (sums[size:] - sums[:-size]) * powers[1, : max(0, len(words) - size + 1)]
+    runs = (runs ^ (runs >> np.uint64(32))) * np.uint64(BASE)
+    return runs ^ (runs >> np.uint64(29))
+
+
+def marks(texts: pa.Array, min_words: int, window_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, first word and hash of every marked run.
+
+    The smallest hash of a few words in a window, the leftmost of equal ones, tells
+    which run is marked: the one that begins at its place modulo the number of runs.
+    That marks fewer runs than the smallest hash of whole runs would.
+    """
+    words, begins, first = _words(texts)
+    text = np.repeat(np.arange(len(texts)), np.diff(first))
+    room = first[1:][text] - np.arange(len(words))
+    window, runs = min_words + window_words, window_words + 1
+    few = min(4, min_words)
+    few += (min_words - few) % runs
+    low = np.uint64((1 << 32) - 1)
+    least = _run_hashes(words, few)
+    least = (least & ~low) | np.arange(len(least), dtype=np.uint64)
+    span, spans = 1, window - few + 1
+    while span < spans:
+        step = min(span, spans - span)
+        least = np.minimum(least[:-step], least[step:])
+        span += step
+    whole = np.flatnonzero(room[: len(least)] >= window)
+    begins[whole + ((least[whole] & low).astype(np.int64) - whole) % runs] = True
+    at = np.flatnonzero(begins & (room >= min_words))
+    return text[at], at - first[text[at]], _run_hashes(words, min_words)[at].view(np.int64)
+
+
+def _read_marks(docs: DataFrame, min_words: int, window_words: int) -> DataFrame:
+    """``key``, ``digest``, and first word ``at`` and ``hash`` of every marked run."""
 
     def run(batches):
         for batch in chunks(batches, "text"):
-            hashes, words, first = _lines(batch.column("text"))
-            out = {"hashes": [], "words": [], "marked": []}
-            for a, b in zip(first[:-1], first[1:]):
-                out["hashes"].append(hashes[a:b].tobytes())
-                out["words"].append(words[a:b].tobytes())
-                marked = marked_runs(hashes[a:b], words[a:b].tolist(), min_words, window_words)
-                out["marked"].append([{"line": line, "hash": run} for line, run in marked])
-            columns = [
-                batch.column("key"),
-                batch.column("digest"),
-                pa.array(out["hashes"], pa.binary()),
-                pa.array(out["words"], pa.binary()),
-                pa.array(out["marked"], pa.list_(pa.struct([("line", pa.int32()), ("hash", pa.int64())]))),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, ["key", "digest", "hashes", "words", "marked"])
-
-    schema = "key long, digest long, hashes binary, words binary, marked array<struct<line int, hash long>>"
-    return docs.select("key", "digest", "text").mapInArrow(run, schema)
-
-
-def _extended(min_words: int):
-    """Extends each match over equal lines in both directions; yields later runs of enough words."""
+            rows, at, hashes = marks(batch.column("text"), min_words, window_words)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("key").take(pa.array(rows)),
+                    batch.column("digest").take(pa.array(rows)),
+                    pa.array(at.astype(np.int32)),
+                    pa.array(hashes),
+                ],
+                ["key", "digest", "at", "hash"],
+            )
+
+    return docs.select("key", "digest", "text").mapInArrow(run, "key long, digest long, at int, hash long")
+
+
+def _surroundings(min_words: int, reach: int):
+    """Yields the ``reach`` words before and after each run that is asked for."""
 
     def run(batches):
+        last = None
         for batch in batches:
-            out = {"key": [], "digest": [], "start": [], "stop": []}
-            for row in zip(*[batch.column(c) for c in ("key", "digest", "hits", "hashes", "words", "first_hashes")]):
-                key, digest, hits, own, words, other = (v.as_py() for v in row)
-                own, other = np.frombuffer(own, np.int64), np.frombuffer(other, np.int64)
-                total, done = np.append(0, np.cumsum(np.frombuffer(words, np.int64))), set()
-                for hit in sorted(hits, key=lambda h: h["line"]):
-                    line, first = hit["line"], hit["first_line"]
-                    if (line - first, line) in done:
-                        continue
-                    start, stop = line, line + 1
-                    while start and start - line + first and own[start - 1] == other[start - 1 - line + first]:
-                        start -= 1
-                    while stop < len(own) and stop - line + first < len(other) and own[stop] == other[stop - line + first]:
-                        stop += 1
-                    done.update((line - first, i) for i in range(start, stop))
-                    if total[stop] - total[start] >= min_words:
-                        for name, value in zip(out, (key, digest, start, stop)):
-                            out[name].append(value)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(v, pa.int64()) for v in out.values()], list(out)
-            )
+            out = {"hash": [], "key": [], "digest": [], "at": [], "before": [], "after": []}
+            for row in zip(*[batch.column(c) for c in ("key", "digest", "text", "asked")]):
+                key, digest, text, asked = (v.as_py() for v in row)
+                # Repeated rows follow each other.
+                if last == (key, digest):
+                    continue
+                last = key, digest
+                words = _WORD.findall(text)
+                for mark in asked:
+                    at, stop = mark["at"], mark["at"] + min_words
+                    values = (mark["hash"], key, digest, at, words[max(0, at - reach) : at], words[stop : stop + reach])
+                    for name, value in zip(out, values):
+                        out[name].append(" ".join(value) if isinstance(value, list) else value)
+            types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.string(), pa.string()]
+            yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(out.values(), types)], list(out))
+
+    return run
+
+
+def without_passages(text: str, hits: list[dict], min_words: int) -> tuple[str, int]:
+    """``text`` without the runs at ``hits`` and the equal words around them, and how many lines lost words.
+
+    Of the white space before and after a removed passage, the one with more line
+    breaks stays.
+    """
+    spans = [m.span() for m in _WORD.finditer(text)]
+    gone = bytearray(len(spans))
+    for hit in hits:
+        start, stop = hit["at"], hit["at"] + min_words
+        for word in reversed(hit["before"].split(" ")):
+            if not start or text[slice(*spans[start - 1])] != word:
+                break
+            start -= 1
+        for word in hit["after"].split(" "):
+            if stop == len(spans) or text[slice(*spans[stop])] != word:
+                break
+            stop += 1
+        gone[start:stop] = b"\1" * (stop - start)
+    if all(gone):
+        return "", text.count("\n") + 1
+    breaks, lines, pieces, kept = [m.start() for m in re.finditer("\n", text)], set(), [], 0
+    start = gone.find(1)
+    while start >= 0:
+        stop = gone.find(0, start)
+        stop = len(gone) if stop < 0 else stop
+        first, last = spans[start][0], spans[stop - 1][1]
+        lines.update(range(bisect_left(breaks, first), bisect_left(breaks, last) + 1))
+        before = text[spans[start - 1][1] if start else 0 : first]
+        after = text[last : spans[stop][0] if stop < len(spans) else len(text)]
+        longer = before.count("\n") > after.count("\n") and stop < len(spans) or not start
+        pieces += [text[kept : first - len(before)], before if longer else after]
+        kept = last + len(after)
+        start = gone.find(1, stop)
+    return "".join(pieces) + text[kept:], len(lines)
+
+
+def _cut(names: list[str], text: str, min_words: int):
+    """Yields the columns ``names`` of each row with the cut text, and how many lines lost words."""
+
+    def run(batches):
+        for batch in batches:
+            texts, lines = batch.column("text").to_pylist(), [0] * batch.num_rows
+            for i, hits in enumerate(batch.column("hits")):
+                if hits.is_valid:
+                    texts[i], lines[i] = without_passages(texts[i], hits.as_py(), min_words)
+            others = iter(batch.column("row").flatten())
+            columns = [pa.array(texts, pa.string()) if c == text else next(others) for c in names]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(lines, pa.int32())], [*names, "removed_lines"])
 
     return run
 
@@ -132,59 +204,60 @@ def remove_repeated_passages(
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """``docs`` without the runs of lines that repeat an earlier run.
+    """``docs`` without the passages that repeat an earlier one, wherever in a line they begin or end.
 
-    Removed are only runs of at least ``min_words`` words, and every passage of
+    Removed are only passages of at least ``min_words`` words, and every passage of
     ``window_words`` more is found. If parts of it first occurred in different texts,
-    some of its lines may stay. Earlier means in a row with a smaller ``key``, or
-    further up in the same text; the first occurrence of a line always stays. Lines
-    must be equal to the last character.
-
-    Returns all columns of ``docs`` with the new ``text``, and ``removed_lines``,
-    which replaces a column of that name. A text that consists of repeated passages
-    alone becomes empty; a null stays null. ``key`` must be a whole number, null
-    counting as the smallest. Rows that repeat both key and text are treated alike,
-    as one row.
+    some words at its ends may stay. Earlier means in a row with a smaller ``key``, or
+    further up in the same text; the first occurrence of a passage always stays. Words
+    must be equal to the last character, the white space between them need not be.
+
+    Returns all columns of ``docs`` with the new ``text``, and ``removed_lines``, the
+    number of lines that went or lost words, which replaces a column of that name. A
+    text that consists of repeated passages alone becomes empty; a null stays null.
+    ``key`` must be a whole number, null counting as the smallest. Rows that repeat
+    both key and text are treated alike, as one row.
     """
     names = [c for c in docs.columns if c != "removed_lines"]
+    number = docs[key].cast("long")
+    # The digest tells a null key from the smallest number, so that plain joins find both.
     rows = docs.select(
-        F.struct(*names).alias("row"), docs[key].cast("long").alias("key"), docs[text].cast("string").alias("text")
-    ).withColumn("digest", F.xxhash64("text"))
-    lines = stored(_read_lines(rows, min_words, window_words), "line-dedup-lines")
-
-    marked = lines.select("key", "digest", F.explode("marked").alias("m")).select("key", "digest", "m.line", "m.hash")
-    place = F.struct("key", "digest", "line")
-    firsts = marked.groupBy("hash").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
-    matches = (
-        marked.join(firsts.where("n > 1").drop("n"), "hash")
-        .where(~place.eqNullSafe(F.col("first")))
-        .groupBy("key", "digest", F.col("first.key").alias("first_key"), F.col("first.digest").alias("first_digest"))
-        .agg(F.collect_set(F.struct("line", F.col("first.line").alias("first_line"))).alias("hits"))
-    )
-    once = lines.dropDuplicates(["key", "digest"])
-    own = once.select(F.col("key").alias("k"), F.col("digest").alias("d"), "hashes", "words")
-    other = once.select(F.col("key").alias("k"), F.col("digest").alias("d"), F.col("hashes").alias("first_hashes"))
-    runs = (
-        matches.join(own, F.col("key").eqNullSafe(F.col("k")) & (F.col("digest") == F.col("d")))
-        .drop("k", "d")
-        .join(other, F.col("first_key").eqNullSafe(F.col("k")) & (F.col("first_digest") == F.col("d")))
-        .select("key", "digest", "hits", "hashes", "words", "first_hashes")
-        .mapInArrow(_extended(min_words), "key long, digest long, start long, stop long")
-        .groupBy("key", "digest")
-        .agg(F.collect_set(F.struct("start", "stop")).alias("runs"))
-        .withColumnsRenamed({"key": "k", "digest": "d"})
+        F.struct(*[c for c in names if c != text]).alias("row"),
+        F.coalesce(number, F.lit(-(1 << 63))).alias("key"),
+        docs[text].cast("string").alias("text"),
+        F.xxhash64(docs[text].cast("string"), number.isNull()).alias("digest"),
     )
+    marked = stored(_read_marks(rows, min_words, window_words), "passage-marks")
+    same_text = (F.col("key") == F.col("k")) & (F.col("digest") == F.col("d"))
 
-    all_lines = F.split("text", "\n")
-    left = F.filter(
-        all_lines, lambda line, i: ~F.exists("runs", lambda r: (r["start"] <= i) & (i < r["stop"]))
+    place = F.struct("key", "digest", "at")
+    asked = (
+        marked.groupBy("hash")
+        .agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
+        .where("n > 1")
+        .groupBy(F.col("first.key").alias("k"), F.col("first.digest").alias("d"))
+        .agg(F.collect_list(F.struct("hash", "first.at")).alias("asked"))
+    )
+    # Both joins of the texts read the same columns, so that the texts are shuffled only once.
+    firsts = (
+        rows.join(asked, same_text)
+        .select("row", "key", "digest", "text", "asked")
+        .mapInArrow(
+            _surroundings(min_words, window_words),
+            "hash long, key long, digest long, at int, before string, after string",
+        )
+        .select("hash", place.alias("first"), "before", "after")
     )
-    joined = rows.join(runs, F.col("key").eqNullSafe(F.col("k")) & (F.col("digest") == F.col("d")), "left")
-    cut = joined.withColumn("left", F.when(F.col("runs").isNotNull(), left))
-    return cut.select(
-        *[
-            (F.coalesce(F.array_join("left", "\n"), "text") if c == text else F.col("row").getField(c)).alias(c)
-            for c in names
-        ],
-        F.coalesce(F.size(all_lines) - F.size("left"), F.lit(0)).alias("removed_lines"),
+    hits = (
+        marked.join(firsts, "hash")
+        .where(place != F.col("first"))
+        .groupBy(F.col("key").alias("k"), F.col("digest").alias("d"))
+        .agg(F.collect_set(F.struct("at", "before", "after")).alias("hits"))
+    )
+
+    fields = [T.StructField(f.name, T.StringType() if f.name == text else f.dataType) for f in docs.select(names).schema]
+    return (
+        rows.join(hits, same_text, "left")
+        .select("row", "key", "digest", "text", "hits")
+        .mapInArrow(_cut(names, text, min_words), T.StructType([*fields, T.StructField("removed_lines", T.IntegerType())]))
     )

@@ -163,6 +163,16 @@ def test_repeated_passages_go_and_first_ones_stay(spark):
     assert [got[i].removed_lines for i in range(1, 6)] == [0, 3, 3, 0, 0]
 
 
+def test_repeated_passages_are_found_within_lines(spark):
+    passage = made_text(60, 50)
+    first, second = f"{made_text(61, 33)} {passage} {made_text(62, 20)}", f"{made_text(63, 21)}\nStart {passage} end.\n{made_text(64, 35)}"
+    rows = [(1, first), (2, second), (3, f"New {passage}"), (4, passage.replace(" ", "\n", 1) + "\n\nlast")]
+    got = line_dedup.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.text, r.removed_lines) for r in got} == {
+        1: (first, 0), 2: (second.replace(f" {passage}", ""), 1), 3: ("New", 1), 4: ("last", 2)
+    }
+
+
 def test_language_of_unseen_texts(spark):
     # Made-up vocabularies of two languages.
     words = {"aa": "lomi tara sulo mineta orali fasu".split(), "bb": "krant stirp dworg plecht skund brolf".split()}
