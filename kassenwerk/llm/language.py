@@ -4,8 +4,9 @@ For each language a suffix automaton of labelled words knows every character
 sequence that occurs in them. A text is parsed into phrases, each the longest
 sequence that the automaton knows. A language whose words resemble the text's
 yields long phrases, so few of them; the phrases are weighted with the bits that
-it takes to point into the automaton's text, and the language with the fewest
-bits wins.
+it takes to point into the longest learned text, and the language with the fewest
+bits wins. All languages share this weight, as phrases from a very short text would
+else cost almost nothing.
 
 Phrases end with a word, so each distinct word of a batch is parsed only once.
 """
@@ -156,6 +157,7 @@ def identify(docs: DataFrame, automata: list[Automaton], key: str = "doc_id", te
     wins. Other columns are neither read nor returned.
     """
     known = docs.sparkSession.sparkContext.broadcast(automata)
+    weight = max((a.bits for a in automata), default=0.0)
 
     def run(batches):
         for batch in chunks(batches, "text"):
@@ -172,7 +174,7 @@ def identify(docs: DataFrame, automata: list[Automaton], key: str = "doc_id", te
                 codes, bits = place[coded.indices.to_numpy()], []
                 for automaton in known.value:
                     total = np.append(0, np.cumsum(automaton.phrases(data, starts, sizes)[codes]))
-                    bits.append(automaton.bits * (total[first[1:]] - total[first[:-1]]))
+                    bits.append(weight * (total[first[1:]] - total[first[:-1]]))
                 bits = np.array(bits)
                 best = bits.argmin(axis=0)
                 likely = 1 / np.exp2(np.maximum(bits.min(axis=0) - bits, -1000)).sum(axis=0)

@@ -185,6 +185,17 @@ def test_language_of_unseen_texts(spark):
     assert all(r.lang_pred == wanted[r.text] and 0 <= r.score <= 1 for r in got)
 
 
+def test_a_language_with_one_short_text_takes_no_others(spark):
+    # Made-up words, most of them seen once.
+    draw = random.Random(8)
+    syllables = {"aa": "lo mi ta ra su ne fa".split(), "bb": "kra stir dwo ple sku bro".split()}
+    rows = [(i, " ".join("".join(draw.choices(s, k=4)) for _ in range(20)), name) for i in range(60) for name, s in syllables.items()]
+    labelled = rows[:80] + [(900, "ok", "cc"), (901, "ciao a tutti", "dd")]
+    known = language.learn(spark.createDataFrame(labelled, "doc_id long, text string, lang string"))
+    got = language.identify(spark.createDataFrame(rows[80:] + [(901, "ciao a tutti", "dd")], "doc_id long, text string, lang string"), known, key="text")
+    assert {r.text: r.lang_pred for r in got.collect()} == {text: name for _, text, name in rows[80:]} | {"ciao a tutti": "dd"}
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     draw = random.Random(7)
     for _ in range(300):
