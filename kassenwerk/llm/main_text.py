@@ -13,7 +13,7 @@ from __future__ import annotations
 import html as html_module
 import re
 from collections import deque
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -75,6 +75,11 @@ class Element:
     other: bool = False
     head: bool = False
     link: bool = False
+    # Numbers of the elements whose name alone marks them as other text, or as a head.
+    named_other: frozenset[int] = frozenset()
+    named_head: frozenset[int] = frozenset()
+    # The innermost article element: its number, and those of the named elements around it.
+    core: tuple[int, frozenset[int]] | None = None
 
 
 @dataclass
@@ -91,6 +96,8 @@ class Block:
 def _opened(tag: str, attributes: str, number: int, around: Element) -> Element:
     """The element that a start tag opens inside ``around``."""
     element = Element(tag, number, around.article, around.other, around.head, around.link or tag == "a")
+    element.named_other, element.named_head, element.core = around.named_other, around.named_head, around.core
+    inherited, element.article = element.article, False
     names = set()
     if attributes and "=" in attributes:
         for name, *values in _ATTRIBUTE.findall(attributes):
@@ -111,11 +118,34 @@ def _opened(tag: str, attributes: str, number: int, around: Element) -> Element:
     element.article |= tag in ARTICLE_TAGS or bool(names & ARTICLE_NAMES)
     if tag not in ("html", "body") and not names & ARTICLE_NAMES:
         ends = {part for n in names if not n.startswith(("has-", "with-", "no-", "is-")) for part in (n.split("-")[0], n.split("-")[-1])}
-        element.other |= bool(ends & OTHER_NAMES)
-        element.head |= bool(ends & HEAD_NAMES)
+        if ends & OTHER_NAMES:
+            element.named_other |= {number}
+        if ends & HEAD_NAMES:
+            element.named_head |= {number}
+    if element.article:
+        element.core = number, element.named_other | element.named_head
+    element.article |= inherited
     return element
 
 
+def _mark_named(blocks: list[Block]) -> None:
+    """Marks the blocks in elements named like other text, unless these enclose the page's article.
+
+    Comments and teasers can be article elements too. The page's own is the one in the
+    fewest named elements, of those with at least a quarter of the longest one's text.
+    """
+    sizes: dict[tuple[int, frozenset[int]], int] = {}
+    for block in blocks:
+        e = block.element
+        if e.core and not e.other and e.named_other | e.named_head == e.core[1]:
+            sizes[e.core] = sizes.get(e.core, 0) + max(0, len(block.text) - block.linked)
+    enough = max(sizes.values(), default=0) / 4
+    around = min(((len(c[1]), -size, c[0], c[1]) for c, size in sizes.items() if size >= enough), default=[frozenset()])[-1]
+    for block in blocks:
+        block.element.other |= bool(block.element.named_other - around)
+        block.element.head |= bool(block.element.named_head - around)
+
+
 def text_blocks(page: str) -> list[Block]:
     """The blocks of visible text of an HTML page, in page order, with markup of any quality."""
     stack, blocks, at, opened = [Element("", 0)], [], 0, 0
@@ -129,7 +159,7 @@ def text_blocks(page: str) -> list[Block]:
         if block is None:
             holder = next((e for e in reversed(stack) if e.tag in BLOCK_TAGS), stack[0])
             parents = [e.number for e in stack if e.tag in BLOCK_TAGS and e is not holder]
-            block = Block(Element(holder.tag, holder.number, top.article, top.other, top.head), parents[-1] if parents else 0)
+            block = Block(replace(top, tag=holder.tag, number=holder.number), parents[-1] if parents else 0)
             blocks.append(block)
         text = html_module.unescape(text) if "&" in text else text
         block.pieces.append(text)
@@ -163,7 +193,9 @@ def text_blocks(page: str) -> list[Block]:
     add(page[at:])
     for b in blocks:
         b.text = " ".join("".join(b.pieces).split())
-    return [b for b in blocks if b.text]
+    blocks = [b for b in blocks if b.text]
+    _mark_named(blocks)
+    return blocks
 
 
 def article_weight(block: Block) -> int:

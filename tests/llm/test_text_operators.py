@@ -222,6 +222,17 @@ def test_article_text_of_a_page():
     assert main_text.main_text("") == "" and main_text.main_text("<p>a<") == "a<"
 
 
+@pytest.mark.parametrize("wrapper", ["right-sidebar", "ad-free", "comments-open", "header-fixed"])
+@pytest.mark.parametrize("inner", ["article", "main"])
+def test_names_of_layout_wrappers_do_not_hide_the_article(wrapper, inner):
+    # A made-up page whose article stands in a wrapper that is named like a side column or the like.
+    article = f"<{inner}><h1>Title</h1><p>The first paragraph has a few words.</p><div class=ad>Buy</div></{inner}>"
+    others = "<div class=sidebar><p>Other texts of this site</p></div><div class=comments><article><p>Nice, thanks a lot</p></article></div>"
+    wanted = "Title\nThe first paragraph has a few words."
+    assert main_text.main_text(f"<body><div class={wrapper}>{article}{others}</div></body>") == wanted
+    assert main_text.main_text(f"<body><div class={wrapper}>{article}</div>{others}</body>") == wanted
+
+
 def test_web_archive_round_trip(spark):
     page = "<p>" + "ü" * 100
     rows = [(1, "http://a/x y", page), (2, "http://b/", page), (3, None, "<p>"), (4, "http://d/", "<p>"), (5, "http://e/", None)]
