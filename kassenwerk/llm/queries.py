@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from kassenwerk.llm import (
     bpe,
+    collocations,
     exact_dedup,
     fingerprints,
     language,
@@ -22,14 +23,19 @@ from kassenwerk.llm import (
     main_text,
     near_dedup,
     packing,
+    token_counts,
     token_files,
     web_archive,
 )
+from kassenwerk.llm.storage import new_folder
 from kassenwerk.sources.tables import read_table
 
 # Capture time written to the records of archived pages, which carry none themselves.
 ARCHIVE_DATE = "2025-01-01T00:00:00Z"
 
+# Documents with more tokens than this do not fit the context of the models trained on them.
+TOKEN_LIMIT = 4096
+
 
 def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -128,3 +134,15 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
         "offset",
         "sequence_length",
     )
+
+
+def count_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Size and number of tokens of each document, and whether it is too long, with a cache of this call's own."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    counts = token_counts.count_tokens(read_table(spark, folder, "documents"), model, new_folder(spark, "token-counts"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def mine_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most closely."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
