@@ -5,6 +5,7 @@ Each module holds one operator as functions from DataFrames to DataFrames:
 (repeated passages), ``fingerprints`` (winnowed document fingerprints),
 ``near_dedup`` (similar documents), ``main_text`` (article text of web pages),
 ``token_files`` (packed token files), ``exact_dedup`` (equal documents),
-``web_archive`` (zipped web archives) and ``packing`` (fixed-length training
-sequences). ``queries`` applies them to the tables of a folder.
+``web_archive`` (zipped web archives), ``packing`` (fixed-length training
+sequences), ``token_counts`` (cached numbers of tokens), ``conversation_repair``
+(sound turns) and ``collocations`` (phrases of words that belong together). ``queries`` applies them to the tables of a folder.
 """

@@ -87,7 +87,8 @@ def count_tokens(docs: DataFrame, model: str, cache: str, key: str = "doc_id", t
 
     def counted() -> DataFrame:
         stored = spark.read.schema(CACHE_SCHEMA).parquet(cache).where(F.col("tokenizer") == version)
-        return stored.groupBy("content").agg(F.min("n_tokens").alias("n_tokens"))
+        # Grouped by more than the lookup needs, so that Spark can split the rows of a common text there.
+        return stored.groupBy("tokenizer", "content").agg(F.min("n_tokens").alias("n_tokens")).drop("tokenizer")
 
     body = F.coalesce(docs[text].cast("string"), F.lit(""))
     rows = docs.select(docs[key].alias("key"), body.alias("body"), F.unhex(F.sha2(body, 256)).alias("content"))
