@@ -29,6 +29,10 @@ TOP = 2000
 ABSORBED_PERCENT = 80
 SCORE_SCALE = 2_000_000
 
+# Text of one language that is stored as a block, and text of all languages that a task holds at most.
+BLOCK_BYTES = 6 << 20
+HELD_BYTES = 4 * BLOCK_BYTES
+
 NO_LANGUAGE = "und"
 PIECE_ENDS = np.frombuffer(b".,;:!?\n\v\f\r", np.uint8)
 BLANKS = np.frombuffer(b" \t", np.uint8)
@@ -59,18 +63,28 @@ def occurrences(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
 
 
 def _blocks(docs: DataFrame) -> DataFrame:
-    """One row per language and chunk of texts: the stored relation of word occurrences."""
+    """The stored relation of word occurrences: one row for about BLOCK_BYTES of texts in one language."""
 
     def run(batches):
+        held: dict[str, list[pa.Array]] = {}
+
+        def release(lang):
+            codes, words = occurrences(pa.concat_arrays(held.pop(lang)))
+            if len(words):
+                row = [uuid.uuid4().int >> 65, lang, codes.tobytes(), words.to_pylist(), int((codes >= 0).sum())]
+                yield pa.RecordBatch.from_pylist([dict(zip(names, row))], schema=schema)
+
         for batch in chunks(batches, "text"):
             languages = batch.column("lang").dictionary_encode()
-            for code, lang in enumerate(languages.dictionary):
+            for code, lang in enumerate(languages.dictionary.to_pylist()):
                 spoken = pa.array(languages.indices.to_numpy() == code)
-                codes, words = occurrences(batch.column("text").filter(spoken))
-                if len(words):
-                    block, n = uuid.uuid4().int >> 65, int((codes >= 0).sum())
-                    row = [block, lang.as_py(), codes.tobytes(), words.to_pylist(), n]
-                    yield pa.RecordBatch.from_pylist([dict(zip(names, row))], schema=schema)
+                held.setdefault(lang, []).append(batch.column("text").filter(spoken).cast(pa.large_string()))
+            sizes = {lang: sum(texts.nbytes for texts in parts) for lang, parts in held.items()}
+            for lang in sorted(sizes, key=sizes.get, reverse=True):
+                if sizes[lang] >= BLOCK_BYTES or sum(sizes[other] for other in held) > HELD_BYTES:
+                    yield from release(lang)
+        for lang in list(held):
+            yield from release(lang)
 
     names = ["block", "lang", "codes", "words", "n"]
     kinds = [pa.int64(), pa.string(), pa.binary(), pa.list_(pa.string()), pa.int64()]
@@ -161,28 +175,34 @@ def phrase_counts(
         F.coalesce(docs[lang].cast("string"), F.lit(NO_LANGUAGE)).alias("lang"),
         F.coalesce(docs[text].cast("string"), F.lit("")).alias("text"),
     )
-    # Bucketed by block, the occurrences are never shuffled when frequent phrases are joined to them.
-    table = f"word_occurrences_{uuid.uuid4().hex}"
-    writer = _blocks(rows).write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "block")
-    writer.option("path", new_folder(spark, "word-occurrences")).saveAsTable(table)
+    tables: list[str] = []
+
+    def bucketed(df: DataFrame, name: str) -> DataFrame:
+        """``df`` as a table laid out by block, so that joins by block shuffle nothing."""
+        tables.append(f"{name}_{uuid.uuid4().hex}")
+        writer = df.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "block")
+        writer.option("path", new_folder(spark, name)).saveAsTable(tables[-1])
+        return spark.table(tables[-1])
+
     try:
-        blocks, spelled = spark.table(table), None
+        known = blocks = bucketed(_blocks(rows), "word_occurrences")
         totals = stored(blocks.groupBy("lang").agg(F.sum("n").alias("n")), "word-totals")
-        known = blocks
+        spelled = None
         for size in range(1, max_words + 1):
             found = known.mapInArrow(_extend(size), "block long, phrase long, n long")
             # However often a phrase occurs, it has one row per block here.
             total = F.sum("n").over(Window.partitionBy("phrase"))
             frequent = found.withColumn("total", total).where(F.col("total") >= min_count)
             lists = frequent.groupBy("block").agg(F.collect_list("phrase").alias("frequent"))
-            known = blocks.join(stored(lists, f"frequent-phrases-{size}"), "block")
+            known = blocks.join(bucketed(lists, f"frequent_phrases_{size}"), "block")
             counts = known.mapInArrow(_spell(size), "lang string, phrase string, n long")
             counts = counts.withColumn("size", F.lit(size))
             spelled = counts if spelled is None else spelled.unionByName(counts)
         counts = spelled.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
         return stored(counts, "phrase-counts"), totals
     finally:
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        for table in tables:
+            spark.sql(f"DROP TABLE IF EXISTS {table}")
 
 
 def _parts(words: Column, sizes: Column) -> Column:
