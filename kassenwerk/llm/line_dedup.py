@@ -4,8 +4,9 @@ Of every ``min_words + window_words`` neighbouring words, one run of ``min_words
 marks the text. Which one follows from these words alone, so texts that share a
 passage of that length share a mark, wherever the passage stands. The first run of
 each line is a mark too, so shorter passages are found if they begin a line.
-Marks are looked up at their first occurrence anywhere, the match is extended in
-both directions over equal words, and the later passage is removed.
+Marks that occur more than once are looked up at their first occurrence anywhere. If
+the words there are equal, too, the match is extended in both directions over equal
+words, and the later passage is removed.
 """
 
 from __future__ import annotations
@@ -119,13 +120,18 @@ def _read_marks(docs: DataFrame, min_words: int, window_words: int) -> DataFrame
     return docs.select("key", "digest", "text").mapInArrow(run, "key long, digest long, at int, hash long")
 
 
+def words_digest(words: list[str]) -> bytes:
+    """128 bits that tell runs of words apart, whatever white space is between them."""
+    return xxhash.xxh3_128_digest(" ".join(words))
+
+
 def _surroundings(min_words: int, reach: int):
-    """Yields the ``reach`` words before and after each run that is asked for."""
+    """Yields a digest of each run that is asked for, and the ``reach`` words before and after it."""
 
     def run(batches):
         last = None
         for batch in batches:
-            out = {"hash": [], "key": [], "digest": [], "at": [], "before": [], "after": []}
+            out = {"hash": [], "key": [], "digest": [], "at": [], "run": [], "before": [], "after": []}
             for row in zip(*[batch.column(c) for c in ("key", "digest", "text", "asked")]):
                 key, digest, text, asked = (v.as_py() for v in row)
                 # Repeated rows follow each other.
@@ -135,10 +141,11 @@ def _surroundings(min_words: int, reach: int):
                 words = _WORD.findall(text)
                 for mark in asked:
                     at, stop = mark["at"], mark["at"] + min_words
-                    values = (mark["hash"], key, digest, at, words[max(0, at - reach) : at], words[stop : stop + reach])
+                    before, after = " ".join(words[max(0, at - reach) : at]), " ".join(words[stop : stop + reach])
+                    values = (mark["hash"], key, digest, at, words_digest(words[at:stop]), before, after)
                     for name, value in zip(out, values):
-                        out[name].append(" ".join(value) if isinstance(value, list) else value)
-            types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.string(), pa.string()]
+                        out[name].append(value)
+            types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.string(), pa.string()]
             yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(out.values(), types)], list(out))
 
     return run
@@ -147,6 +154,7 @@ def _surroundings(min_words: int, reach: int):
 def without_passages(text: str, hits: list[dict], min_words: int) -> tuple[str, int]:
     """``text`` without the runs at ``hits`` and the equal words around them, and how many lines lost words.
 
+    A hit whose words differ from those of its first occurrence is passed over.
     Of the white space before and after a removed passage, the one with more line
     breaks stays.
     """
@@ -154,6 +162,8 @@ def without_passages(text: str, hits: list[dict], min_words: int) -> tuple[str,
     gone = bytearray(len(spans))
     for hit in hits:
         start, stop = hit["at"], hit["at"] + min_words
+        if words_digest([text[slice(*span)] for span in spans[start:stop]]) != hit["run"]:
+            continue
         for word in reversed(hit["before"].split(" ")):
             if not start or text[slice(*spans[start - 1])] != word:
                 break
@@ -163,6 +173,8 @@ def without_passages(text: str, hits: list[dict], min_words: int) -> tuple[str,
                 break
             stop += 1
         gone[start:stop] = b"\1" * (stop - start)
+    if not any(gone):
+        return text, 0
     if all(gone):
         return "", text.count("\n") + 1
     breaks, lines, pieces, kept = [m.start() for m in re.finditer("\n", text)], set(), [], 0
@@ -230,11 +242,16 @@ def remove_repeated_passages(
     marked = stored(_read_marks(rows, min_words, window_words), "passage-marks")
     same_text = (F.col("key") == F.col("k")) & (F.col("digest") == F.col("d"))
 
+    # Most marks occur once; only their hashes are shuffled to find that out. Grouped by
+    # more than the join needs, so that Spark can split the marks of a common passage there.
+    counts = marked.groupBy("hash", (F.col("hash") % 2).alias("half")).agg(F.count(F.lit(1)).alias("n"))
+    repeated = counts.where("n > 1").select("hash")
+    marked = stored(marked.join(repeated, "hash"), "repeated-marks")
+
     place = F.struct("key", "digest", "at")
     asked = (
         marked.groupBy("hash")
-        .agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
-        .where("n > 1")
+        .agg(F.min(place).alias("first"))
         .groupBy(F.col("first.key").alias("k"), F.col("first.digest").alias("d"))
         .agg(F.collect_list(F.struct("hash", "first.at")).alias("asked"))
     )
@@ -244,15 +261,15 @@ def remove_repeated_passages(
         .select("row", "key", "digest", "text", "asked")
         .mapInArrow(
             _surroundings(min_words, window_words),
-            "hash long, key long, digest long, at int, before string, after string",
+            "hash long, key long, digest long, at int, run binary, before string, after string",
         )
-        .select("hash", place.alias("first"), "before", "after")
+        .select("hash", place.alias("first"), "run", "before", "after")
     )
     hits = (
         marked.join(firsts, "hash")
         .where(place != F.col("first"))
         .groupBy(F.col("key").alias("k"), F.col("digest").alias("d"))
-        .agg(F.collect_set(F.struct("at", "before", "after")).alias("hits"))
+        .agg(F.collect_set(F.struct("at", "run", "before", "after")).alias("hits"))
     )
 
     fields = [T.StructField(f.name, T.StringType() if f.name == text else f.dataType) for f in docs.select(names).schema]
