@@ -9,6 +9,8 @@ them (38 text columns plus ``source_file`` / ``source_line``).
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,10 @@ from kassenwerk.functions.text import clean_text
 from kassenwerk.schemas import FEED_COLUMNS, LEDGER_COLUMNS, names
 from kassenwerk.sources.csv_files import header_names
 
+log = logging.getLogger(__name__)
+
+# Files named in the log by one run; header_drift and the ledger hold all of them.
+REPORTED_FILES = 100
 
 
 def _contract() -> Column:
@@ -93,6 +99,24 @@ def file_status(manifest: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def report_files(status: DataFrame) -> None:
+    """Log a warning for each refused file, with the reason, and for unexpected header columns."""
+    odd = status.where((F.size("unexpected_columns") > 0) | ~F.col("accepted"))
+    for row in odd.orderBy("file_seq").limit(REPORTED_FILES).collect():
+        if row["failure"]:
+            log.warning("%s was refused: %s", row["file_name"], row["failure"])
+        if row["unexpected_columns"]:
+            log.warning("%s has unexpected columns: %s", row["file_name"], ", ".join(row["unexpected_columns"]))
+
+
+def accepted_records(records: DataFrame, status: DataFrame) -> DataFrame:
+    """Records of the files that may land, every one with its file and record number."""
+    accepted = status.where("accepted").select(F.col("file_name").alias("source_file"))
+    return records.join(accepted, "source_file").select(
+        F.col("source_file").alias("file_name"), "source_line", *FEED_COLUMNS
+    )
+
+
 def dedup_first_seen(records: DataFrame, manifest: DataFrame) -> DataFrame:
     """One row per fingerprint: its first record and the number of copies.
 

@@ -4,119 +4,143 @@ The reader returns the same two tables a load run works from:
 
 * a manifest with one row per file (``file_name``, ``header_line``,
   ``delivered_at``, ``byte_size``), empty files included; and
-* the records, one row per non-blank data line, with the 38 contract columns
+* the records, one row per data record with a value, with the 38 contract columns
   bound by header name and the lineage ``source_file`` / ``source_line``.
 
-Files are read as text so physical line numbers are exact even when blank
-lines are skipped: each text split is numbered in order and split offsets are
-added per file, so no file has to be read by one task in full. Columns are
-bound by each file's own header, in any order; a field is parsed with
-``from_csv`` using RFC 4180 quoting. Records must not hold line breaks inside
-quotes.
+Fields follow RFC 4180, so a quoted value may hold commas, doubled quotes and line
+breaks. Large files are still read in splits: a line continues a record exactly if an
+odd number of quotes precedes it in its file, and that number is the sum over earlier
+splits plus the running sum within its own. Only lines of records that span several
+lines are brought together; no task needs more than one split or one record.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kassenwerk.functions.text import blank_to_null, strip_edges
+from kassenwerk.functions.text import blank_to_null, col_of, strip_edges
 from kassenwerk.schemas import FEED_COLUMNS
 
-_CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+# One field with the comma before it: in quotes, which it may double inside, or without any.
+_FIELD = r',("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
 
 
-def header_names(header_line) -> F.Column:
-    """Header names as compared with the contract: BOM removed, white space trimmed."""
-    parts = F.split(F.col(header_line) if isinstance(header_line, str) else header_line, ",")
-    return F.transform(parts, lambda x: strip_edges(F.regexp_replace(x, "^\\ufeff", "")))
+def csv_fields(record) -> Column:
+    """The values of a CSV record as an array, quotes removed."""
+    raw = F.regexp_extract_all(F.concat(F.lit(","), col_of(record)), F.lit(_FIELD), F.lit(1))
+
+    def unquoted(value: Column) -> Column:
+        inner = F.replace(value.substr(F.lit(2), F.length(value) - 2), F.lit('""'), F.lit('"'))
+        return F.when(value.startswith('"'), inner).otherwise(value)
+
+    return F.transform(raw, unquoted)
+
+
+def header_names(header_line) -> Column:
+    """Header names as compared with the contract: BOM and quotes removed, white space trimmed."""
+    return F.transform(csv_fields(F.regexp_replace(col_of(header_line), "^\\ufeff", "")), strip_edges)
+
+
+def literal_path(path: str) -> str:
+    """``path`` written so that readers do not take characters of its name for a pattern."""
+    return "".join(f"\\{c}" if c in "\\[]{}*?^" else c for c in path)
 
 
 def _listing(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    return (
-        spark.read.format("binaryFile")
-        .load(list(paths))
-        .select(
-            # The same form of the path as the text reader gives, whatever the name holds.
-            F.col("_metadata.file_path").alias("path"),
-            F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"),
-            F.col("modificationTime").alias("delivered_at"),
-            F.col("length").alias("byte_size"),
-        )
+    """Path, name, time and size of every file. Readers give no row for an empty one, so these are looked up."""
+    files = spark.read.format("binaryFile").load(list(paths))
+    found = files.select(
+        # The same form of the path as the text reader gives, whatever the name holds.
+        F.col("_metadata.file_path").alias("path"),
+        F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"),
+        F.col("modificationTime").alias("delivered_at"),
+        F.col("length").alias("byte_size"),
+    )
+    filled = {row.path for row in files.select("path").collect()}
+    jvm, empty = spark._jvm, []
+    for address in files.inputFiles():
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(address))
+        if path.toString() not in filled:
+            status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+            empty.append((address, path.getName(), status.getModificationTime()))
+    rest = spark.createDataFrame(empty, "path string, file_name string, at long")
+    return found.unionByName(
+        rest.select("path", "file_name", F.timestamp_millis("at").alias("delivered_at"), F.lit(0).cast("long").alias("byte_size"))
     )
 
 
-def _numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Every physical line with its 1-based line number within its file."""
-    lines = (
-        spark.read.text(list(paths))
-        .select(
-            "value",
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("pos"),
+def _numbered_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Every record, as text without its line end, and its 1-based number within its file."""
+    value = F.col("value")
+    lines = spark.read.option("lineSep", "\n").text(list(paths)).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("pos"),
+        "value",
+        (F.length(value) - F.length(F.replace(value, F.lit('"')))).alias("quotes"),
+    )
+    in_split = Window.partitionBy("path", "split").orderBy("pos")
+    earlier_lines = in_split.rowsBetween(Window.unboundedPreceding, -1)
+    lines = lines.withColumn("before", F.coalesce(F.sum("quotes").over(earlier_lines), F.lit(0)))
+
+    # Where records begin in a split depends on whether it begins within quotes.
+    earlier_splits = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+
+    def so_far(column: str) -> Column:
+        return F.coalesce(F.sum(column).over(earlier_splits), F.lit(0))
+
+    splits = (
+        lines.groupBy("path", "split")
+        .agg(
+            F.sum("quotes").alias("quotes"),
+            F.count_if(F.col("before") % 2 == 0).alias("if_closed"),
+            F.count_if(F.col("before") % 2 == 1).alias("if_open"),
         )
+        .withColumn("open", so_far("quotes") % 2)
+        .withColumn("begun", F.when(F.col("open") == 0, F.col("if_closed")).otherwise(F.col("if_open")))
+        .select("path", "split", "open", so_far("begun").alias("earlier"))
     )
-    splits = lines.groupBy("path", "block").agg(
-        F.min("pos").alias("first_pos"), F.count(F.lit(1)).alias("n")
+    begins = (F.col("before") + F.col("open")) % 2 == 0
+    begun = F.sum(begins.cast("long")).over(in_split.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    numbered = lines.join(splits, ["path", "split"]).select(
+        "path", "split", "pos", "value", (F.col("earlier") + begun).alias("record_no"),
+        (begins & (F.col("quotes") % 2 == 0)).alias("whole"),
     )
-    offsets = splits.select(
-        "path",
-        "block",
-        "first_pos",
-        (
-            F.sum("n").over(Window.partitionBy("path").orderBy("block")) - F.col("n")
-        ).alias("before"),
-    )
-    return lines.join(offsets, ["path", "block"]).select(
-        "path",
-        "value",
-        (F.col("before") + F.col("pos") - F.col("first_pos") + 1).alias("line_no"),
+    parts = F.array_sort(F.collect_list(F.struct("split", "pos", "value")))
+    joined = (
+        numbered.where("NOT whole")
+        .groupBy("path", "record_no")
+        .agg(F.array_join(F.transform(parts, lambda part: part["value"]), "\n").alias("value"))
     )
+    records = numbered.where("whole").select("path", "record_no", "value").unionByName(joined)
+    return records.withColumn("value", F.regexp_replace("value", r"\r\z", ""))
 
 
 def scan_csv_as_text(spark: SparkSession, paths: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Read export CSV files; returns ``(manifest, records)``.
 
-    Values are text, never coerced; an empty field is NULL and a short record
-    is padded with NULLs. Lines whose fields are all empty are skipped, but
-    still count for line numbers. A missing contract column is NULL in every
-    record of that file; ``header_drift`` reports such files so landing can
-    refuse them.
+    Values are text as delivered, never coerced or trimmed; an empty field is NULL, a
+    short record is padded with NULLs, and fields beyond the header are ignored.
+    ``source_line`` is the number of the record in its file, the header being 1. Records
+    without any value are skipped, but still count. A missing contract column is NULL in
+    every record of that file; ``landing.file_status`` reports such files, so that landing
+    can refuse them. Paths are patterns; ``literal_path`` gives the one of a single file.
     """
-    listing = _listing(spark, paths)
-    lines = _numbered_lines(spark, paths)
-    headers = lines.filter(F.col("line_no") == 1).select(
-        "path", F.col("value").alias("header_line")
-    )
-    manifest = listing.join(headers, "path", "left").select(
-        "path", "file_name", "header_line", "delivered_at", "byte_size"
-    )
-    # As many fields as the widest header names; further ones have no name to bind.
-    widest = headers.agg(F.max(F.size(header_names("header_line")))).first()[0] or 1
-    field_schema = ", ".join(f"f{i} string" for i in range(widest))
-    parsed = F.from_csv(F.col("value"), field_schema, _CSV_OPTIONS)
-    fields = F.array(*[parsed[f"f{i}"] for i in range(widest)])
+    records = _numbered_records(spark, paths)
+    headers = records.where("record_no = 1").select("path", F.col("value").alias("header_line"))
+    manifest = _listing(spark, paths).join(headers, "path", "left")
     data = (
-        lines.filter(F.col("line_no") >= 2)
+        records.where("record_no > 1")
         .join(manifest.select("path", "file_name", header_names("header_line").alias("names")), "path")
-        .select("file_name", "line_no", "names", fields.alias("fields"))
+        .select("file_name", "record_no", "names", csv_fields("value").alias("fields"))
     )
-    bound = data.select(
-        *[
-            blank_to_null(
-                F.when(
-                    F.array_position("names", c) > 0,
-                    F.try_element_at("fields", F.array_position("names", c).cast("int")),
-                )
-            ).alias(c)
-            for c in FEED_COLUMNS
-        ],
+    place = {c: F.array_position("names", c).cast("int") for c in FEED_COLUMNS}
+    bound = data.where(F.exists("fields", lambda v: strip_edges(v) != "")).select(
+        *[blank_to_null(F.when(at > 0, F.try_element_at("fields", at))).alias(c) for c, at in place.items()],
         F.col("file_name").alias("source_file"),
-        F.col("line_no").alias("source_line"),
-        F.exists("fields", lambda v: strip_edges(v) != "").alias("_has_value"),
+        F.col("record_no").alias("source_line"),
     )
-    records = bound.filter("_has_value").drop("_has_value")
-    return manifest.drop("path"), records
+    return manifest.select("file_name", "header_line", "delivered_at", "byte_size"), bound

@@ -1,7 +1,69 @@
-"""Export files with unusual names and wide headers land every record; the files are made up for the test."""
+"""Reading of export files against Python's own CSV reader; files not taken from a table are made up for the test."""
+
+import csv
+import io
+import os
+import random
+
+import pytest
 
 from kassenwerk.schemas import FEED_COLUMNS
 from kassenwerk.sources import scan_csv_as_text
+from kassenwerk.sources.csv_files import literal_path
+
+
+def expected(name, content):
+    """Record number and values of each record that has one."""
+    header, *records = csv.reader(io.StringIO(content.removeprefix("\ufeff"), newline=""))
+    names = [h.strip() for h in header]
+    for number, values in enumerate(records, 2):
+        if any(v.strip() for v in values):
+            found = dict(zip(names, values))
+            yield (*(found.get(c) or None for c in FEED_COLUMNS), name, number)
+
+
+def by_place(rows):
+    return sorted((tuple(r) for r in rows), key=lambda r: r[-2:])
+
+
+def write(folder, name, content):
+    with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as file:
+        file.write(content or "")
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_delivered_files_lose_no_record_field_or_line_break(spark, data_dir, tmp_path, scale):
+    files = spark.read.parquet(f"{data_dir}/{scale}/export_files.parquet").collect()
+    for f in files:
+        write(tmp_path, f.file_name, f.content)
+    manifest, records = scan_csv_as_text(spark, [str(tmp_path)])
+    want = [r for f in files if f.content for r in expected(f.file_name, f.content)]
+    assert by_place(records.collect()) == by_place(want)
+    assert sorted(r.file_name for r in manifest.collect()) == sorted(f.file_name for f in files)
+
+
+def test_records_are_whole_wherever_a_file_is_split(spark, tmp_path):
+    draw = random.Random(6)
+    values = ["x", "", " ", "a,b", 'say ""hi""', "one\ntwo", "one\r\n\r\ntwo", "\n", "ü€", "N/A", '""']
+    for name, end in (("a b.csv", "\n"), ("e+f[1].csv", "\r\n")):
+        lines = ['\ufeff"' + '"," '.join([*FEED_COLUMNS, "note"]) + '"']
+        for _ in range(200):
+            fields = [f'"{v}"' if set(v) & set(',"\n') or draw.random() < 0.3 else v for v in draw.choices(values, k=draw.choice([39, 39, 41, 5]))]
+            lines.append(draw.choice([",".join(fields)] * 9 + ["", ",,,"]))
+        write(tmp_path, name, end.join(lines))
+    want = []
+    for name in os.listdir(tmp_path):
+        with open(tmp_path / name, encoding="utf-8", newline="") as file:
+            want += expected(name, file.read().replace('," ', ',"', 38))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        _, records = scan_csv_as_text(spark, [str(tmp_path)])
+        assert by_place(records.collect()) == by_place(want)
+        _, single = scan_csv_as_text(spark, [literal_path(str(tmp_path / "e+f[1].csv"))])
+        assert by_place(single.collect()) == by_place(r for r in want if r[-2] == "e+f[1].csv")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
 
 
 def test_unusual_names_and_wide_headers(spark, tmp_path):
