@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kassenwerk.operators import checks, cleansing, dimensional, landing, profiling, serving
+from kassenwerk.operators import checks, cleansing, dimensional, history, landing, profiling, serving
 from kassenwerk.operators import staging as staging_ops
 from kassenwerk.plans import pipeline
 from kassenwerk.plans.warehouse import Warehouse
@@ -270,6 +270,24 @@ def exclusion_cost(spark, folder):
     return serving.exclusion_cost(warehouse(spark, folder).enriched)
 
 
+def customer_tier_history(spark, folder):
+    return history.customer_tier_history(warehouse(spark, folder).staging)
+
+
+def monthly_revenue(spark, folder):
+    return history.monthly_revenue(warehouse(spark, folder).net)
+
+
+def revenue_restatement(spark, folder):
+    w = warehouse(spark, folder)
+    return history.revenue_restatement(w.without_new_files().net, w.net)
+
+
+def trace_deliveries(spark, folder):
+    w = warehouse(spark, folder)
+    return history.trace_deliveries(w.file_status, w.conformed_history, w.candidates, w.net)
+
+
 def layer_inventory(spark, folder):
     w = warehouse(spark, folder)
     layers = {

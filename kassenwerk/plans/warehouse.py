@@ -12,6 +12,7 @@ Nothing here writes; ``plans.pipeline`` writes the layers as snapshots.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark import StorageLevel
@@ -60,6 +61,11 @@ class Warehouse:
     def from_folder(cls, spark: SparkSession, folder: str, **kwargs) -> Warehouse:
         return cls(spark, WarehouseInputs.from_folder(spark, folder), **kwargs)
 
+    def without_new_files(self) -> Warehouse:
+        """The warehouse as it was before this run's files were delivered."""
+        none = {name: getattr(self.inputs, name).where(F.lit(False)) for name in ("sales_feed", "feed_files")}
+        return Warehouse(self.spark, replace(self.inputs, **none), self.options, self.run_timestamp, self.mask)
+
     # ------------------------------------------------------------- raw layer
 
     @cached_property
