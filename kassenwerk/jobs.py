@@ -11,29 +11,27 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kassenwerk.operators import checks, cleansing, dimensional, history, landing, profiling, serving
 from kassenwerk.operators import staging as staging_ops
-from kassenwerk.plans import pipeline
+from kassenwerk.plans import catalog, pipeline
 from kassenwerk.plans.warehouse import Warehouse
-from kassenwerk.session import checkpoint_dir
-from kassenwerk.sources.tables import WarehouseInputs
+from kassenwerk.session import shared_dir
+from kassenwerk.sources.tables import WarehouseInputs, input_version
 
-_WAREHOUSES: dict[tuple[int, str], Warehouse] = {}
-
-# Salt used by the pseudonymisation job when none is passed.
-DEMO_SALT = "kassenwerk-demo-salt"
+_WAREHOUSES: dict[tuple[str, str], tuple[tuple, Warehouse]] = {}
 
 
 def warehouse(spark: SparkSession, folder: str) -> Warehouse:
-    """The shared warehouse plan of ``folder`` in this session."""
-    key = (id(spark), folder)
-    if key not in _WAREHOUSES:
-        _WAREHOUSES[key] = Warehouse.from_folder(spark, folder)
-    return _WAREHOUSES[key]
+    """The shared warehouse plan of ``folder`` in this session, made anew when its input files change."""
+    key, version = (spark.sparkContext.applicationId, folder), input_version(spark, folder)
+    if key not in _WAREHOUSES or _WAREHOUSES[key][0] != version:
+        _WAREHOUSES[key] = version, Warehouse.from_folder(spark, folder)
+    return _WAREHOUSES[key][1]
 
 
 def _feed(spark, folder) -> DataFrame:
@@ -123,7 +121,7 @@ def email_domains(spark, folder):
     return cleansing.email_domains(_feed(spark, folder))
 
 
-def pseudonymize_customers(spark, folder, salt: str = DEMO_SALT):
+def pseudonymize_customers(spark, folder, salt: str):
     return cleansing.pseudonymize_customers(_feed(spark, folder), salt)
 
 
@@ -295,7 +293,7 @@ def layer_inventory(spark, folder):
         "staging": {"sales_clean": w.staging},
         "mart": {**w.mart_tables(), "vw_sales_enriched": None, "vw_net_revenue": None,
                  "vw_returns_and_cancellations": None, "vw_dq_summary": None},
-        "meta": {"load_batch": w.inputs.load_batches},
+        "meta": {"load_batch": w.inputs.load_batches, "dq_result": _findings(w)},
     }
     return serving.layer_inventory(spark, layers)
 
@@ -321,9 +319,21 @@ def check_reconciliation(spark, folder):
     return checks.check_reconciliation(spark, w.staging, w.mart_tables(), w.net)
 
 
-def run_quality_checks(spark, folder):
-    w = warehouse(spark, folder)
-    return checks.run_quality_checks(spark, w.staging, w.mart_tables(), w.net)
+def _findings(w: Warehouse) -> DataFrame:
+    """Findings on the warehouse, under the last batch that this run's files get."""
+    i = w.inputs
+    batch_id = landing.load_ledger(i.sales_feed, i.feed_files, i.sales_landed, i.load_batches).agg(F.max("batch_id"))
+    return checks.run_quality_checks(w.spark, w.staging, w.mart_tables(), w.net, batch_id.first()[0])
+
+
+def run_quality_checks(spark, folder, root=None):
+    """Run all checks, append their findings to the history of the warehouse at ``root``, and return the history.
+
+    Without ``root`` a history of this call's own is begun in the shared folder.
+    """
+    root = root or _new_root(spark)
+    pipeline.append_findings(_findings(warehouse(spark, folder)), root)
+    return pipeline.read_stored(spark, root, pipeline.DQ)
 
 
 # --------------------------------------------------------------- profiling
@@ -367,6 +377,10 @@ def sample_rows(df: DataFrame, n: int = 5) -> DataFrame:
     return df.limit(n).select(F.to_json(F.struct("*")).alias("row"))
 
 
+def _new_root(spark) -> str:
+    return os.path.join(shared_dir(spark), f"warehouse-{uuid.uuid4().hex}")
+
+
 def run_full_load(spark, folder, root=None):
     """One load run of the folder's export files into the warehouse at ``root``.
 
@@ -375,6 +389,18 @@ def run_full_load(spark, folder, root=None):
     from ``folder``, so that a new session goes on where a stopped one ended.
     """
     if root is None:
-        shared = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
-        root = os.path.join(shared, "warehouse-" + hashlib.sha1(folder.encode()).hexdigest()[:12])
+        root = os.path.join(shared_dir(spark), "warehouse-" + hashlib.sha1(folder.encode()).hexdigest()[:12])
     return pipeline.run_full_load(spark, WarehouseInputs.from_folder(spark, folder), root)
+
+
+def run_load_steps(spark, folder, root=None):
+    """Landing, staging and mart load one after the other, by default into a new warehouse."""
+    return pipeline.run_load_steps(spark, WarehouseInputs.from_folder(spark, folder), root or _new_root(spark))
+
+
+def publish_sql_views(spark, folder, root=None):
+    """Register the mart of the warehouse at ``root`` for SQL, loading it first where nothing is loaded yet."""
+    root = root or _new_root(spark)
+    if pipeline.current_snapshot(spark, root) is None:
+        pipeline.run_load_steps(spark, WarehouseInputs.from_folder(spark, folder), root)
+    return catalog.publish(spark, root, pipeline.current_snapshot(spark, root))

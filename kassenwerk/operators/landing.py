@@ -296,16 +296,16 @@ def recent_batches(load_batches: DataFrame, n: int = 10) -> DataFrame:
 def raw_history(landed: DataFrame, new_rows: DataFrame | None) -> DataFrame:
     """All raw rows with ``_history_rank``, a sortable struct in arrival order.
 
-    Rows landed earlier come first, by ingest time, then file, then line;
-    rows landed by this run follow in landing order (delivery time, file name,
-    line).
+    Rows landed earlier come first, by ingest time, then delivery time where it was
+    stored, then file, then line; rows landed by this run follow in landing order
+    (delivery time, file name, line).
     """
     old = landed.select(
         *RAW_COLUMNS,
         F.struct(
             F.lit(0).alias("tier"),
             F.col("_ingested_at").alias("ingested_at"),
-            F.lit(None).cast("timestamp").alias("delivered_at"),
+            F.col("_delivered_at").alias("delivered_at"),
             F.col("_source_file").alias("file"),
             F.col("_source_line_no").alias("line"),
         ).alias("_history_rank"),

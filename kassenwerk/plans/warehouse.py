@@ -63,8 +63,8 @@ class Warehouse:
 
     def without_new_files(self) -> Warehouse:
         """The warehouse as it was before this run's files were delivered."""
-        none = {name: getattr(self.inputs, name).where(F.lit(False)) for name in ("sales_feed", "feed_files")}
-        return Warehouse(self.spark, replace(self.inputs, **none), self.options, self.run_timestamp, self.mask)
+        inputs = replace(self.inputs, sales_feed=None, feed_files=None)
+        return Warehouse(self.spark, inputs, self.options, self.run_timestamp, self.mask)
 
     # ------------------------------------------------------------- raw layer
 
@@ -85,7 +85,7 @@ class Warehouse:
 
     @cached_property
     def raw_history(self) -> DataFrame:
-        return landing.raw_history(self.landed, self.new_raw_rows)
+        return landing.raw_history(self.landed, None if self.inputs.sales_feed is None else self.new_raw_rows)
 
     @cached_property
     def conformed_history(self) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import SparkSession
 
 # Settings the warehouse relies on: UTC timestamps, adaptive execution with
@@ -52,6 +54,14 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     return fallback
 
 
+def shared_dir(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` or ``setCheckpointDir`` named, the same in every session.
+
+    Spark itself works in a new folder below it in each session.
+    """
+    return spark.conf.get("spark.checkpoint.dir", None) or os.path.dirname(checkpoint_dir(spark))
+
+
 # Settings a job may change on a running session.
 RUNTIME_CONFIG = {
     "spark.sql.constraintPropagation.enabled": "false",

@@ -38,12 +38,20 @@ def reader_view(records: DataFrame) -> DataFrame:
     )
 
 
+def input_version(spark: SparkSession, folder: str) -> tuple[tuple[str, int, int], ...]:
+    """Path, time and size of every file behind the input tables, to notice when they change."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(folder, f"{{{','.join(INPUT_TABLES)}}}.parquet"))
+    system = pattern.getFileSystem(spark._jsc.hadoopConfiguration())
+    files = [f for table in system.globStatus(pattern) or [] for f in system.listStatus(table.getPath())]
+    return tuple(sorted((f.getPath().toString(), f.getModificationTime(), f.getLen()) for f in files))
+
+
 @dataclass(frozen=True)
 class WarehouseInputs:
-    """The input tables of one load run."""
+    """The input tables of one load run. Without new files, ``sales_feed`` and ``feed_files`` are None."""
 
-    sales_feed: DataFrame
-    feed_files: DataFrame
+    sales_feed: DataFrame | None
+    feed_files: DataFrame | None
     sales_landed: DataFrame
     load_batches: DataFrame
     fact_keys: DataFrame
@@ -52,6 +60,11 @@ class WarehouseInputs:
     product_dim: DataFrame
     supplier_dim: DataFrame
 
+    @classmethod
+    def of_history(cls, sales_landed: DataFrame) -> WarehouseInputs:
+        """Raw history alone, which is all that staging needs."""
+        return cls(**{**dict.fromkeys(INPUT_TABLES), "sales_landed": sales_landed})
+
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> WarehouseInputs:
         tables = {name: read_table(spark, folder, name) for name in INPUT_TABLES}
@@ -60,8 +73,13 @@ class WarehouseInputs:
 
 
 def landed_raw(sales_landed: DataFrame) -> DataFrame:
-    """Raw history rows in the layout of newly landed rows, values as stored."""
+    """Raw history rows in the layout of newly landed rows, values as stored.
+
+    Older tables lack the time at which a row's file was delivered.
+    """
+    delivered = F.col("_delivered_at") if "_delivered_at" in sales_landed.columns else F.lit(None)
     return sales_landed.select(
+        delivered.cast("timestamp").alias("_delivered_at"),
         "_row_hash",
         "_source_file",
         F.col("_source_line_no").cast("bigint").alias("_source_line_no"),
