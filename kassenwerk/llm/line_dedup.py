@@ -158,18 +158,18 @@ def without_passages(text: str, hits: list[dict], min_words: int) -> tuple[str,
     Of the white space before and after a removed passage, the one with more line
     breaks stays.
     """
-    spans = [m.span() for m in _WORD.finditer(text)]
-    gone = bytearray(len(spans))
+    words = _WORD.findall(text)
+    gone = bytearray(len(words))
     for hit in hits:
         start, stop = hit["at"], hit["at"] + min_words
-        if words_digest([text[slice(*span)] for span in spans[start:stop]]) != hit["run"]:
+        if words_digest(words[start:stop]) != hit["run"]:
             continue
         for word in reversed(hit["before"].split(" ")):
-            if not start or text[slice(*spans[start - 1])] != word:
+            if not start or words[start - 1] != word:
                 break
             start -= 1
         for word in hit["after"].split(" "):
-            if stop == len(spans) or text[slice(*spans[stop])] != word:
+            if stop == len(words) or words[stop] != word:
                 break
             stop += 1
         gone[start:stop] = b"\1" * (stop - start)
@@ -177,6 +177,7 @@ def without_passages(text: str, hits: list[dict], min_words: int) -> tuple[str,
         return text, 0
     if all(gone):
         return "", text.count("\n") + 1
+    spans = [m.span() for m in _WORD.finditer(text)]
     breaks, lines, pieces, kept = [m.start() for m in re.finditer("\n", text)], set(), [], 0
     start = gone.find(1)
     while start >= 0:
