@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kassenwerk.operators import checks, cleansing, dimensional, history, landing, profiling, serving
+from kassenwerk.operators import checks, cleansing, dimensional, history, landing, profile_report, profiling, serving
 from kassenwerk.operators import staging as staging_ops
 from kassenwerk.plans import catalog, pipeline
 from kassenwerk.plans.warehouse import Warehouse
@@ -373,6 +373,13 @@ approx_profile_cardinality = _profile(profiling.approx_profile_cardinality)
 approx_profile_quantiles = _profile(profiling.approx_profile_quantiles)
 
 
+def profile_report_markdown(spark, folder, out=None):
+    """The profile in Markdown, written as one file below ``out`` or, without it, a new shared folder."""
+    report = profile_report.profile_report_markdown(_feed(spark, folder)).checkpoint(eager=True)
+    profile_report.write_report(report, out or os.path.join(shared_dir(spark), f"profile-{uuid.uuid4().hex}"))
+    return report
+
+
 def sample_rows(df: DataFrame, n: int = 5) -> DataFrame:
     return df.limit(n).select(F.to_json(F.struct("*")).alias("row"))
 
