@@ -59,6 +59,12 @@ def parse_date(cleaned, dotted: bool = True) -> Column:
     return F.coalesce(*readings)
 
 
+def parse_date_other_order(cleaned) -> Column:
+    """A slash date read month first or a dash date read day first, against ``parse_date``; else NULL."""
+    v = col_of(cleaned)
+    return F.coalesce(_date_of(v, _SLASH_DATE, 3, 1, 2), _date_of(v, _DASH_DATE, 3, 2, 1))
+
+
 def parse_time(cleaned) -> Column:
     """``H:m:s`` or ``H:m`` with one- or two-digit parts, as ``HH:mm:ss`` text."""
     v = col_of(cleaned)

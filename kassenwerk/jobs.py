@@ -16,7 +16,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kassenwerk.operators import checks, cleansing, dimensional, history, landing, profile_report, profiling, serving
+from kassenwerk.operators import (
+    assumptions,
+    checks,
+    cleansing,
+    dimensional,
+    drift,
+    history,
+    landing,
+    profile_report,
+    profiling,
+    serving,
+)
 from kassenwerk.operators import staging as staging_ops
 from kassenwerk.plans import catalog, pipeline
 from kassenwerk.plans.warehouse import Warehouse
@@ -286,6 +297,16 @@ def trace_deliveries(spark, folder):
     return history.trace_deliveries(w.file_status, w.conformed_history, w.candidates, w.net)
 
 
+def delivery_drift(spark, folder):
+    w = warehouse(spark, folder)
+    return drift.delivery_drift(w.inputs.sales_feed, w.inputs.sales_landed)
+
+
+def revenue_sensitivity(spark, folder):
+    w = warehouse(spark, folder)
+    return assumptions.revenue_sensitivity(w.staging, assumptions.other_dates(w.winners, w.raw_history), w.mask)
+
+
 def layer_inventory(spark, folder):
     w = warehouse(spark, folder)
     layers = {
@@ -405,6 +426,11 @@ def run_load_steps(spark, folder, root=None):
     return pipeline.run_load_steps(spark, WarehouseInputs.from_folder(spark, folder), root or _new_root(spark))
 
 
+def update_name_votes(spark, folder, root=None):
+    """Votes for canonical names before and after the folder's files, by default in a new warehouse."""
+    return pipeline.update_name_votes(spark, WarehouseInputs.from_folder(spark, folder), root or _new_root(spark))
+
+
 def publish_sql_views(spark, folder, root=None):
     """Register the mart of the warehouse at ``root`` for SQL, loading it first where nothing is loaded yet."""
     root = root or _new_root(spark)

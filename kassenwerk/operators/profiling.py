@@ -371,18 +371,55 @@ def _measures(records: DataFrame) -> DataFrame:
     ).withColumn("x", loose_number(F.col("raw")))
 
 
-def profile_ranges(records: DataFrame) -> DataFrame:
-    """Minimum, exact median, maximum and unparseable count per measure.
+# Ranges that the distinct values of a measure are split into to find its median.
+MEDIAN_RANGES = 256
+
+
+def exact_medians(values: DataFrame) -> DataFrame:
+    """Exact median ``median_value`` of ``x`` per ``column_name``; the mean of the middle two for an even count.
 
-    The exact median keeps a value-to-count map per column; for extracts too
-    large for that, ``approx_profile_quantiles`` bounds the rank error instead.
+    Equal values are counted first. The distinct ones are split into ranges of about the
+    same size, whose totals tell which range holds the middle rank. Only that range (or
+    two) is ordered, so no task sees all values, however often one of them occurs.
     """
-    return _measures(records).groupBy("column_name").agg(
+    counted = values.where("x IS NOT NULL").groupBy("column_name", "x").agg(F.count(F.lit(1)).alias("n"))
+    shares = [i / MEDIAN_RANGES for i in range(1, MEDIAN_RANGES)]
+    splits = counted.groupBy("column_name").agg(F.percentile_approx("x", shares, 10 * MEDIAN_RANGES).alias("splits"))
+    # One row per measure.
+    placed = counted.join(F.broadcast(splits), "column_name").select(
+        "column_name", "x", "n", F.size(F.filter("splits", lambda s: s < F.col("x"))).alias("range")
+    )
+    column = Window.partitionBy("column_name")
+    totals = placed.groupBy("column_name", "range").agg(F.sum("n").alias("held"))
+    ranks = totals.select(
+        "column_name",
+        "range",
+        "held",
+        (F.sum("held").over(column.orderBy("range")) - F.col("held")).alias("before"),
+        F.expr("(SUM(held) OVER (PARTITION BY column_name) + 1) DIV 2").alias("low"),
+        F.expr("SUM(held) OVER (PARTITION BY column_name) DIV 2 + 1").alias("high"),
+    )
+    # At most two ranges per measure.
+    middle = ranks.where("before < high AND before + held >= low").drop("held")
+    within = Window.partitionBy("column_name", "range").orderBy("x")
+    ordered = placed.join(F.broadcast(middle), ["column_name", "range"]).withColumn(
+        "rank", F.col("before") + F.sum("n").over(within)
+    )
+    low, high = (F.min(F.when(F.col("rank") >= F.col(end), F.col("x"))) for end in ("low", "high"))
+    return ordered.groupBy("column_name").agg((low * 0.5 + high * 0.5).alias("median_value"))
+
+
+def profile_ranges(records: DataFrame) -> DataFrame:
+    """Minimum, exact median, maximum and unparseable count per measure."""
+    measures = _measures(records)
+    ends = measures.groupBy("column_name").agg(
         F.min("x").alias("min_value"),
-        F.median("x").alias("median_value"),
         F.max("x").alias("max_value"),
         F.count_if(F.col("x").isNull()).cast("bigint").alias("unparseable"),
     )
+    return ends.join(exact_medians(measures), "column_name", "left").select(
+        "column_name", "min_value", "median_value", "max_value", "unparseable"
+    )
 
 
 def approx_profile_quantiles(records: DataFrame, accuracy: int = 10000) -> DataFrame:

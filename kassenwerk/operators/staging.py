@@ -70,12 +70,11 @@ def conform_history(history: DataFrame) -> DataFrame:
     return conform_sales(history, keep=["_row_hash", "_source_file", "_source_line_no", "_history_rank"])
 
 
-def resolve_aliases(conformed: DataFrame) -> DataFrame:
-    """Canonical value per (attribute, id) by majority vote over all history.
+def count_name_votes(conformed: DataFrame) -> DataFrame:
+    """How many rows carry each value of each (attribute, id), and where it was first seen.
 
-    Most rows win; ties go to the longer value, then to the value seen first.
-    Counting per (attribute, id, value) first combines map-side, so a store
-    holding a third of all rows adds one row per distinct spelling.
+    The counts combine map-side, so a store holding a third of all rows adds one row
+    per distinct spelling.
     """
     votes = None
     for attribute, id_col in ALIAS_PAIRS:
@@ -86,19 +85,58 @@ def resolve_aliases(conformed: DataFrame) -> DataFrame:
             "_history_rank",
         )
         votes = part if votes is None else votes.unionByName(part)
-    counted = (
+    return (
         votes.filter(F.col("id").isNotNull() & F.col("value").isNotNull())
         .groupBy("attribute", "id", "value")
         .agg(F.count(F.lit(1)).alias("n"), F.min("_history_rank").alias("first_seen"))
     )
+
+
+def merge_name_votes(votes: DataFrame) -> DataFrame:
+    """Votes counted over separate parts of the history as one count over all of it."""
+    return votes.groupBy("attribute", "id", "value").agg(
+        F.sum("n").alias("n"), F.min("first_seen").alias("first_seen")
+    )
+
+
+def elect_names(votes: DataFrame) -> DataFrame:
+    """Canonical value per (attribute, id): most rows win, then the longer value, then the one seen first."""
     preference = F.struct(-F.col("n"), -F.length("value"), F.col("first_seen"))
-    return counted.groupBy("attribute", "id").agg(
+    return votes.groupBy("attribute", "id").agg(
         F.min_by("value", preference).alias("canonical"),
         F.count(F.lit(1)).alias("variants"),
         F.sum("n").alias("votes"),
     )
 
 
+def resolve_aliases(conformed: DataFrame) -> DataFrame:
+    """Canonical value per (attribute, id) by majority vote over all history."""
+    return elect_names(count_name_votes(conformed))
+
+
+def name_changes(before: DataFrame, added: DataFrame) -> DataFrame:
+    """Votes per value before and from newly landed rows, and whether it won its id's vote then and wins it now."""
+    after = merge_name_votes(before.unionByName(added))
+    value, name = ["attribute", "id", "value"], ["attribute", "id"]
+    was, now = (
+        elect_names(votes).select(*name, F.col("canonical").alias(column))
+        for votes, column in ((before, "was"), (after, "now"))
+    )
+    old = F.coalesce("votes_before", F.lit(0))
+    return (
+        after.join(before.select(*value, F.col("n").alias("votes_before")), value, "left")
+        .join(was, name, "left")
+        .join(now, name)
+        .select(
+            *value,
+            old.alias("votes_before"),
+            (F.col("n") - old).alias("votes_added"),
+            F.col("value").eqNullSafe(F.col("was")).alias("was_canonical"),
+            (F.col("value") == F.col("now")).alias("is_canonical"),
+        )
+    )
+
+
 def apply_aliases(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     """Replace store name and type, supplier name and product name by the canonical value.
 
@@ -347,7 +385,11 @@ __all__ = [
     "StagingOptions",
     "apply_aliases",
     "conform_history",
+    "count_name_votes",
     "current_rows",
+    "elect_names",
+    "merge_name_votes",
+    "name_changes",
     "price_lines",
     "quarantine_candidates",
     "quarantine_rejects",
