@@ -63,6 +63,9 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE,
 )
 _ATTRIBUTE = re.compile(r"""([a-z-]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_QUOTED = re.compile(r"\"[^\"]*\"|'[^']*'")
+# The attribute, with or without a value, but not a value or part of another name.
+_HIDDEN = re.compile(r"(?:^|\s)hidden(?![^\s=/])", re.IGNORECASE)
 
 
 @dataclass
@@ -111,8 +114,8 @@ def _opened(tag: str, attributes: str, number: int, around: Element) -> Element:
                 element.other |= value == "true"
             elif name.lower() == "style":
                 element.other |= "display:none" in value.replace(" ", "")
-    elif attributes and re.search(r"\bhidden\b", attributes):
-        element.other = True
+    if "hidden" in attributes.lower():
+        element.other |= bool(_HIDDEN.search(_QUOTED.sub('""', attributes)))
     element.other |= tag in OTHER_TAGS
     element.head |= tag == "header"
     element.article |= tag in ARTICLE_TAGS or bool(names & ARTICLE_NAMES)

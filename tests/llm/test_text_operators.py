@@ -222,6 +222,13 @@ def test_article_text_of_a_page():
     assert main_text.main_text("") == "" and main_text.main_text("<p>a<") == "a<"
 
 
+@pytest.mark.parametrize("attributes", ["hidden", 'class="x" hidden', "HIDDEN id=a", "hidden=until-found class='x'", 'aria-hidden="true"'])
+def test_hidden_blocks_are_left_out(attributes):
+    shown = 'class="hidden-gem" data-hidden="no" title="a hidden place" lang=hidden'
+    page = f"<article><p>One two three four.</p><p {attributes}>Five six seven.</p><p {shown}>Eight nine ten eleven.</p></article>"
+    assert main_text.main_text(page) == "One two three four.\nEight nine ten eleven."
+
+
 @pytest.mark.parametrize("wrapper", ["right-sidebar", "ad-free", "comments-open", "header-fixed"])
 @pytest.mark.parametrize("inner", ["article", "main"])
 def test_names_of_layout_wrappers_do_not_hide_the_article(wrapper, inner):
