@@ -6,28 +6,11 @@ executors see, so a lost executor loses no intermediate result.
 
 from __future__ import annotations
 
-import uuid
-
 import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession
-
-from kassenwerk.session import checkpoint_dir
-
-
-def new_folder(spark: SparkSession, name: str) -> str:
-    """Address of a fresh folder below the shared folder."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once as Parquet in the shared folder and read back.
+from kassenwerk.session import new_folder, stored
 
-    Later uses read the files instead of computing ``df`` again.
-    """
-    spark = df.sparkSession
-    folder = new_folder(spark, name)
-    df.write.parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+__all__ = ["new_folder", "open_folder", "stored"]
 
 
 def open_folder(address: str) -> tuple[pyarrow.fs.FileSystem, str]:
