@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from kassenwerk.operators import staging
 from kassenwerk.plans.warehouse import Warehouse
 from kassenwerk.sources.tables import WarehouseInputs
 
@@ -15,3 +18,21 @@ def test_shared_layer_is_stored_as_columns(spark, tmp_path):
     assert layer.inputFiles()
     plan = layer.select("id")._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<id:int>" in plan
+
+
+def _sales(spark):
+    """Conformed rows made up for the test: ids with one and with two versions, one without an id."""
+    values = [("a", "a1", 1, 7), ("a", "a2", 2, 8), ("b", "b1", 1, 7), (None, "n1", 1, 7), ("c", "c1", 3, None)]
+    rows = spark.createDataFrame(values, "transaction_id string, _row_hash string, line int, product_id long")
+    return rows.withColumn("_history_rank", F.struct("line")).drop("line")
+
+
+def test_only_repeated_transactions_are_compared(spark):
+    rows = _sales(spark)
+    repeated = staging.repeated_transactions(rows)
+    assert [r[0] for r in repeated.collect()] == [spark.range(1).select(F.xxhash64(F.lit("a"))).first()[0]]
+    got = staging.upsert_winners(rows, repeated)
+    assert sorted((r._row_hash, r.versions) for r in got.collect()) == [("a2", 2), ("b1", 1), ("c1", 1)]
+    # A hash that two ids share lists both; ids with one version keep it.
+    every = rows.select(F.xxhash64("transaction_id").alias("_id_hash")).distinct()
+    assert sorted(map(str, staging.upsert_winners(rows, every).collect())) == sorted(map(str, got.collect()))
