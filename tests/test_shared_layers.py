@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from kassenwerk.operators import staging
 from kassenwerk.plans.warehouse import Warehouse
+from kassenwerk.schemas import FEED_COLUMNS
 from kassenwerk.sources.tables import WarehouseInputs
 
 
@@ -36,3 +37,15 @@ def test_only_repeated_transactions_are_compared(spark):
     # A hash that two ids share lists both; ids with one version keep it.
     every = rows.select(F.xxhash64("transaction_id").alias("_id_hash")).distinct()
     assert sorted(map(str, staging.upsert_winners(rows, every).collect())) == sorted(map(str, got.collect()))
+
+
+def test_payloads_are_looked_up_for_rejected_rows_only(spark):
+    rejected = spark.createDataFrame(
+        [("h1", None, "MISSING_MANDATORY_KEY", "transaction_id missing")],
+        "_row_hash string, transaction_id string, reason_code string, reason_detail string",
+    )
+    raw = spark.createDataFrame([("h1", "x"), ("h2", "y")], "_row_hash string, v string")
+    raw = raw.select("_row_hash", *[F.col("v").alias(c) for c in FEED_COLUMNS])
+    rejects = staging.quarantine_rejects(rejected, raw)
+    assert [(r._row_hash, r.reject_id) for r in rejects.collect()] == [("h1", 1)]
+    assert "LeftSemi" in rejects._jdf.queryExecution().optimizedPlan().toString()
