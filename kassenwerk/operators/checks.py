@@ -2,8 +2,8 @@
 
 Plain Parquet files enforce no constraints, so the rules a database would
 check — not-null, unique keys, ranges, foreign keys — run here as aggregates
-and anti joins. ``run_quality_checks`` appends every finding to the check
-history with batch, severity and time.
+and anti joins. ``quality_findings`` gives every finding as the check history
+keeps it, with batch, severity and time.
 """
 
 from __future__ import annotations
@@ -122,15 +122,15 @@ def check_reconciliation(
     return out
 
 
-def run_quality_checks(
+def quality_findings(
     spark,
     staging: DataFrame,
     mart: dict[str, DataFrame],
     net: DataFrame,
     batch_id: int | None = None,
     checked_at: Column | None = None,
-) -> DataFrame:
-    """Every check as rows of the check history: batch, check, severity, observed, expected, passed."""
+) -> list[DataFrame]:
+    """Every check as rows of the check history, in groups that can be run one after the other."""
     ts = checked_at if checked_at is not None else F.current_timestamp()
     constraints = check_constraints(spark, staging, mart).select(
         "check_name", F.lit("error").alias("severity"), "observed", F.lit(0).alias("expected"), "passed",
@@ -150,8 +150,7 @@ def run_quality_checks(
         F.concat(F.lit("reconcile:"), "check_name").alias("check_name"), F.lit("error").alias("severity"),
         "observed", "expected", "passed", F.lit("fact against staging").alias("detail"),
     )
-    findings = constraints.unionByName(orphans).unionByName(identity).unionByName(recon)
-    return findings.select(
+    columns = [
         F.xxhash64("check_name", F.lit(batch_id).cast("bigint")).alias("dq_result_id"),
         F.lit(batch_id).cast("bigint").alias("batch_id"),
         "check_name",
@@ -161,4 +160,5 @@ def run_quality_checks(
         "passed",
         "detail",
         ts.alias("checked_at"),
-    )
+    ]
+    return [group.select(*columns) for group in (constraints, orphans, identity, recon)]

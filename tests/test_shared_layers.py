@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from kassenwerk.operators import staging
+from kassenwerk.plans import pipeline
 from kassenwerk.plans.warehouse import Warehouse
 from kassenwerk.schemas import FEED_COLUMNS
 from kassenwerk.sources.tables import WarehouseInputs
@@ -49,3 +50,12 @@ def test_payloads_are_looked_up_for_rejected_rows_only(spark):
     rejects = staging.quarantine_rejects(rejected, raw)
     assert [(r._row_hash, r.reject_id) for r in rejects.collect()] == [("h1", 1)]
     assert "LeftSemi" in rejects._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_groups_of_findings_are_appended_at_once(spark, tmp_path):
+    groups = [spark.createDataFrame([(name, 0)], "check_name string, observed long") for name in ("one", "two")]
+    for _ in range(2):
+        pipeline.append_findings(groups, str(tmp_path))
+    kept = pipeline.read_stored(spark, str(tmp_path), pipeline.DQ)
+    assert sorted(r.check_name for r in kept.collect()) == ["one", "one", "two", "two"]
+    assert len(pipeline.finished_folders(spark, f"{tmp_path}/meta/dq_result/*")) == 2
