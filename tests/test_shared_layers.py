@@ -8,6 +8,7 @@ from kassenwerk.operators import staging
 from kassenwerk.plans import pipeline
 from kassenwerk.plans.warehouse import Warehouse
 from kassenwerk.schemas import FEED_COLUMNS
+from kassenwerk.session import apply_runtime_config
 from kassenwerk.sources.tables import WarehouseInputs
 
 
@@ -22,6 +23,15 @@ def test_shared_layer_is_stored_as_columns(spark, tmp_path):
     assert "ReadSchema: struct<id:int>" in plan
 
 
+def test_size_of_stored_rows_is_not_taken_for_that_of_their_files(spark, tmp_path):
+    apply_runtime_config(spark)
+    spark.range(10000).write.parquet(str(tmp_path / "rows"))
+    files = sum(f.stat().st_size for f in (tmp_path / "rows").glob("*.parquet"))
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    assumed = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    assert assumed >= 3 * files
+
+
 def _sales(spark):
     """Conformed rows made up for the test: ids with one and with two versions, one without an id."""
     values = [("a", "a1", 1, 7), ("a", "a2", 2, 8), ("b", "b1", 1, 7), (None, "n1", 1, 7), ("c", "c1", 3, None)]
