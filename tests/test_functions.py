@@ -34,6 +34,13 @@ def test_clean_text(spark):
     assert out == ["a b", None, None, None, None, None, "x y", "z", None, None]
 
 
+def test_only_short_values_are_compared_with_null_tokens(spark):
+    values = ["NULL", "nAn", "Nones", "na na", "ñ/a", "ÄÖ", "n/a"]
+    assert _apply(spark, values, lambda c: c) == [None, None, "Nones", "na na", "ñ/a", "ÄÖ", None]
+    plan = spark.createDataFrame([("a",)], "v string").select(clean_text("v"))._jdf.queryExecution().toString()
+    assert "octet_length" in plan
+
+
 def test_dates(spark):
     values = ["2025-04-09", "2025-4-9", "09/04/2025", "04-09-2025", "09.04.2025",
               "31/02/2025", "04-09-25", "2025-13-01", "bald", "0000-01-01", None]
